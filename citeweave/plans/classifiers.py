@@ -16,7 +16,7 @@ from citeweave.operators import metrics, models
 from citeweave.operators import pairs as P
 from citeweave.plans.features import (CLASSIFIER_GRAPH_FEATURES, CONTENT_FEATURES, content_features,
                                       graph_features)
-from citeweave.plans.inputs import Inputs
+from citeweave.plans.inputs import CLEAN_PAIRS_CTE, CURRENT_PAPERS_CTE, Inputs
 from citeweave.plans.text import title_vectors_w2v
 from citeweave.sources.sinks import write_run_record, write_table
 
@@ -176,3 +176,24 @@ def journal_rule_weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def journal_rule_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of 'same journal means citation' over clean pairs."""
     return metrics.classification_scores(_journal_rule(Inputs(spark, tables_dir))).select("pairs", "accuracy")
+
+
+# Reference SQL (DuckDB) for the journal rule, over the raw tables as views.
+_JOURNAL_RULE = "WITH " + CURRENT_PAPERS_CTE + ", " + CLEAN_PAIRS_CTE + """,
+r AS (SELECT p.label,
+  CASE WHEN a.journal IS NOT NULL AND a.journal <> '' AND a.journal = b.journal THEN 1 ELSE 0 END AS prediction
+  FROM clean_pairs p JOIN current_papers a ON a.paper_id = p.id1 JOIN current_papers b ON b.paper_id = p.id2),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE label = 1) AS l1, count(*) FILTER (WHERE label = 0) AS l0,
+  count(*) FILTER (WHERE prediction = 1) AS p1, count(*) FILTER (WHERE prediction = 0) AS p0,
+  count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+  count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn FROM r),
+pr AS (SELECT *, CASE WHEN p1 > 0 THEN tp / p1 ELSE 0 END AS pr1, CASE WHEN l1 > 0 THEN tp / l1 ELSE 0 END AS re1,
+  CASE WHEN p0 > 0 THEN tn / p0 ELSE 0 END AS pr0, CASE WHEN l0 > 0 THEN tn / l0 ELSE 0 END AS re0 FROM c),
+f AS (SELECT *, CASE WHEN pr1 + re1 > 0 THEN 2 * pr1 * re1 / (pr1 + re1) ELSE 0 END AS f1,
+  CASE WHEN pr0 + re0 > 0 THEN 2 * pr0 * re0 / (pr0 + re0) ELSE 0 END AS f0 FROM pr)"""
+
+JOURNAL_RULE_WEIGHTED_F1_SQL = _JOURNAL_RULE + """
+SELECT n AS pairs, CASE WHEN n > 0 THEN (f1 * l1 + f0 * l0) / n ELSE 0.0 END AS weighted_f1 FROM f"""
+
+JOURNAL_RULE_ACCURACY_SQL = _JOURNAL_RULE + """
+SELECT n AS pairs, CASE WHEN n > 0 THEN (tp + tn) / n ELSE 0.0 END AS accuracy FROM f"""

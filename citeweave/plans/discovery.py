@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import clustering, metrics, similarity, text
 from citeweave.operators import pairs as P
-from citeweave.plans.inputs import Inputs
+from citeweave.plans.inputs import CURRENT_PAPERS_CTE, Inputs
 from citeweave.sources.cleaning import valid_year
 from citeweave.sources.sinks import write_run_record, write_table
 
@@ -184,3 +184,42 @@ def discovery_link_scores_deduped(spark: SparkSession, tables_dir: str) -> DataF
     """Distinct discovery links scored against distinct citations."""
     inp = Inputs(spark, tables_dir)
     return _scores(inp, qualifying_pairs(inp), dedupe=True)
+
+
+# Reference SQL (DuckDB) for the year-era jobs, over the raw tables as views.
+_POINTS = "WITH " + CURRENT_PAPERS_CTE + """,
+pts AS (SELECT paper_id, year FROM current_papers WHERE year IS NOT NULL AND year BETWEEN 1900 AND 2030),
+h AS (SELECT year, count(*) AS n FROM pts GROUP BY year),
+stats AS (SELECT s.year AS split_year,
+    (SELECT sum(n * year) / sum(n) FROM h WHERE h.year <= s.year) AS ml,
+    (SELECT sum(n * year) / sum(n) FROM h WHERE h.year > s.year) AS mr
+  FROM h s WHERE s.year < (SELECT max(year) FROM h)),
+sse AS (SELECT split_year,
+    (SELECT sum(n * (year - ml) * (year - ml)) FROM h WHERE year <= split_year)
+    + (SELECT sum(n * (year - mr) * (year - mr)) FROM h WHERE year > split_year) AS sse FROM stats),
+best AS (SELECT split_year FROM sse ORDER BY sse, split_year LIMIT 1)"""
+
+TWO_MEANS_YEAR_ERAS_SQL = _POINTS + """
+SELECT paper_id, year, CASE WHEN year > (SELECT split_year FROM best) THEN 1 ELSE 0 END AS era FROM pts"""
+
+_SILHOUETTE = """,
+hc AS (SELECT year, {era} AS c, count(*) AS n FROM pts GROUP BY ALL),
+cn AS (SELECT c, sum(n) AS cn FROM hc GROUP BY c),
+d AS (SELECT h1.year, h1.c, h1.n, h2.c AS c2, sum(h2.n * (h1.year - h2.year) * (h1.year - h2.year)) AS ds
+      FROM hc h1, hc h2 GROUP BY h1.year, h1.c, h1.n, h2.c),
+s AS (SELECT d.year, d.c, d.n, max(own.cn) AS ncl,
+        max(CASE WHEN d.c2 = d.c AND own.cn > 1 THEN d.ds / (own.cn - 1) END) AS a,
+        min(CASE WHEN d.c2 <> d.c THEN d.ds / o.cn END) AS b
+      FROM d JOIN cn own ON own.c = d.c JOIN cn o ON o.c = d.c2 GROUP BY d.year, d.c, d.n),
+sc AS (SELECT n, CASE WHEN ncl <= 1 THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+                      ELSE (b - a) / greatest(a, b) END AS score FROM s),
+sil AS (SELECT sum(n) AS points,
+  CASE WHEN (SELECT count(*) FROM cn) >= 2 THEN sum(n * score) / sum(n) END AS silhouette FROM sc)"""
+
+RULE_ERA_SILHOUETTE_SQL = "WITH " + CURRENT_PAPERS_CTE + """,
+pts AS (SELECT paper_id, year FROM current_papers WHERE year IS NOT NULL AND year BETWEEN 1900 AND 2030)""" + \
+    _SILHOUETTE.format(era="CASE WHEN year >= 1998 THEN 1 ELSE 0 END") + " SELECT points, silhouette FROM sil"
+
+TWO_MEANS_SILHOUETTE_SQL = _POINTS + \
+    _SILHOUETTE.format(era="CASE WHEN year > (SELECT split_year FROM best) THEN 1 ELSE 0 END") + """
+SELECT 2 AS k, points, (SELECT split_year FROM best) AS split_year, silhouette FROM sil"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import graph, models, text, vectors
 from citeweave.operators import pairs as P
-from citeweave.plans.inputs import Inputs
+from citeweave.plans.inputs import CLEAN_PAIRS_CTE, CURRENT_PAPERS_CTE, Inputs
 from citeweave.plans.text import title_vectors_w2v
 
 CONTENT_FEATURES = ["abstract_dot", "title_dot", "shared_authors", "same_journal", "year_gap"]
@@ -232,3 +232,74 @@ def pair_features_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     feats = graph_features(inp.clean_pairs, inp.current, inp.clean_pairs).filter(F.col("year_gap").isNotNull())
     return models.min_max_scale(feats, GRAPH_FEATURES).select("id1", "id2", "label", *GRAPH_FEATURES)
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables as views.
+_ENDS = "WITH " + CURRENT_PAPERS_CTE + ", " + CLEAN_PAIRS_CTE + """,
+ends AS (SELECT p.id1, p.id2, p.label, a.year AS year1, b.year AS year2, a.authors AS authors1,
+  b.authors AS authors2, a.journal AS journal1, b.journal AS journal2
+  FROM clean_pairs p JOIN current_papers a ON a.paper_id = p.id1 JOIN current_papers b ON b.paper_id = p.id2)"""
+
+PAIR_SAME_JOURNAL_SQL = _ENDS + """
+SELECT id1, id2, label,
+  CASE WHEN journal1 IS NOT NULL AND journal1 <> '' AND journal1 = journal2 THEN 1 ELSE 0 END AS same_journal
+FROM ends"""
+
+PAIR_YEAR_GAP_SQL = _ENDS + " SELECT id1, id2, label, CAST(abs(year1 - year2) AS INTEGER) AS year_gap FROM ends"
+
+_RAW_NAMES = """CASE WHEN {c} IS NULL OR regexp_replace({c}, ',+$', '') = '' THEN []::VARCHAR[]
+  ELSE string_split(regexp_replace({c}, ',+$', ''), ',') END"""
+
+PAIR_EQUAL_AUTHOR_NAMES_SQL = _ENDS + """,
+names AS (SELECT id1, id2, label, """ + _RAW_NAMES.format(c="authors1") + " AS n1, " + \
+    _RAW_NAMES.format(c="authors2") + """ AS n2 FROM ends)
+SELECT id1, id2, label,
+  CAST(coalesce(list_sum(list_transform(n1, lambda x: len(list_filter(n2, lambda y: y = x)))), 0) AS INTEGER)
+    AS shared_authors
+FROM names"""
+
+_NORM_NAMES = """list_distinct(list_filter(list_transform(string_split(coalesce({c}, ''), ','),
+  lambda x: lower(trim(x))), lambda x: x <> ''))"""
+
+PAIR_SHARED_AUTHOR_SET_SQL = _ENDS + """
+SELECT id1, id2, label, CAST(len(list_intersect(""" + _NORM_NAMES.format(c="authors1") + ", " + \
+    _NORM_NAMES.format(c="authors2") + """)) AS INTEGER) AS shared_authors
+FROM ends"""
+
+_GRAPH = "WITH " + CURRENT_PAPERS_CTE + ", " + CLEAN_PAIRS_CTE + """,
+pos AS (SELECT id1 AS p, id2 AS nb FROM clean_pairs WHERE label = 1
+        UNION ALL SELECT id2 AS p, id1 AS nb FROM clean_pairs WHERE label = 1),
+nbm AS (SELECT p, nb, count(*) AS m FROM pos GROUP BY p, nb),
+deg AS (SELECT c.paper_id, CAST(count(p.id2) AS INTEGER) AS in_degree FROM current_papers c
+        LEFT JOIN clean_pairs p ON p.id2 = c.paper_id AND p.label = 1 GROUP BY c.paper_id)"""
+
+NEIGHBOR_BAGS_SQL = _GRAPH + """
+SELECT c.paper_id, coalesce(list_sort(list(pos.nb) FILTER (WHERE pos.nb IS NOT NULL)), []::BIGINT[]) AS neighbors
+FROM current_papers c LEFT JOIN pos ON pos.p = c.paper_id GROUP BY c.paper_id"""
+
+PAPER_IN_DEGREE_SQL = _GRAPH + " SELECT paper_id, in_degree FROM deg"
+
+PAIR_IN_DEGREE_GAP_SQL = _GRAPH + """
+SELECT p.id1, p.id2, p.label, CAST(abs(a.in_degree - b.in_degree) AS INTEGER) AS in_degree_gap
+FROM clean_pairs p JOIN deg a ON a.paper_id = p.id1 JOIN deg b ON b.paper_id = p.id2"""
+
+_COMMON = _GRAPH + """,
+shared AS (SELECT p.id1, p.id2, sum(least(a.m, b.m)) AS bag, count(*) AS distinct_ids
+  FROM clean_pairs p JOIN nbm a ON a.p = p.id1 JOIN nbm b ON b.p = p.id2 AND b.nb = a.nb GROUP BY p.id1, p.id2)"""
+
+PAIR_COMMON_NEIGHBOR_BAG_SQL = _COMMON + """
+SELECT p.id1, p.id2, p.label, CAST(coalesce(s.bag, 0) AS INTEGER) AS common_neighbors
+FROM clean_pairs p LEFT JOIN shared s ON s.id1 = p.id1 AND s.id2 = p.id2"""
+
+PAIR_COMMON_NEIGHBOR_SET_SQL = _COMMON + """
+SELECT p.id1, p.id2, p.label, CAST(coalesce(s.distinct_ids, 0) AS INTEGER) AS common_neighbors
+FROM clean_pairs p LEFT JOIN shared s ON s.id1 = p.id1 AND s.id2 = p.id2"""
+
+GRAPH_TRIPLETS_SQL = _GRAPH + """,
+bags AS (SELECT c.paper_id, c.year,
+  coalesce(list_sort(list(pos.nb) FILTER (WHERE pos.nb IS NOT NULL)), []::BIGINT[]) AS neighbors
+  FROM current_papers c LEFT JOIN pos ON pos.p = c.paper_id GROUP BY c.paper_id, c.year)
+SELECT p.id1, p.id2, p.label, a.year AS year1, b.year AS year2, a.neighbors AS neighbors1, b.neighbors AS neighbors2,
+  da.in_degree AS in_degree1, db.in_degree AS in_degree2
+FROM clean_pairs p JOIN bags a ON a.paper_id = p.id1 JOIN bags b ON b.paper_id = p.id2
+JOIN deg da ON da.paper_id = p.id1 JOIN deg db ON db.paper_id = p.id2"""

@@ -64,3 +64,17 @@ class Inputs:
     def points(self) -> DataFrame:
         """Current papers with a valid year, the points of year clustering."""
         return self.current.filter(cleaning.valid_year(F.col("year")))
+
+
+# Reference SQL (DuckDB) for the shared clean inputs, used by the SQL of the jobs.
+CURRENT_PAPERS_CTE = """current_papers AS (
+  SELECT paper_id, year, title, authors, journal, abstract, revised_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY revised_at DESC) AS rn FROM papers)
+  WHERE rn = 1)"""
+
+CLEAN_PAIRS_CTE = """usable_pairs AS (
+  SELECT id1, id2, label FROM pair_labels
+  WHERE id1 IS NOT NULL AND id2 IS NOT NULL AND label IN (0, 1) AND id1 <> id2
+    AND id1 IN (SELECT paper_id FROM papers) AND id2 IN (SELECT paper_id FROM papers)),
+clean_pairs AS (
+  SELECT id1, id2, min(label) AS label FROM usable_pairs GROUP BY id1, id2 HAVING min(label) = max(label))"""

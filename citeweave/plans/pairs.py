@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators import graph, metrics
 from citeweave.operators import pairs as P
-from citeweave.plans.inputs import Inputs
+from citeweave.plans.inputs import CLEAN_PAIRS_CTE, CURRENT_PAPERS_CTE, Inputs
 from citeweave.sources.tables import fill_missing_text
 
 
@@ -92,3 +92,61 @@ def link_precision_recall_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = Inputs(spark, tables_dir)
     s = metrics.link_scores(inp.pair_queries, inp.citations, pred_keys=("id1", "id2"), dedupe=True)
     return s.select("predicted", "true_edges", "hits", "precision", "recall", "f1")
+
+
+# Reference SQL (DuckDB) stating what each job returns, over the raw tables as views.
+PAIR_TEXT_KEYS_SQL = """
+SELECT id1, id2, label, concat_ws(' ', CAST(id1 AS VARCHAR), CAST(id2 AS VARCHAR)) AS pair_key FROM pair_labels"""
+
+NON_SELF_PAIRS_SQL = "SELECT id1, id2, label FROM pair_labels WHERE id1 <> id2"
+
+POSITIVE_PAIRS_SQL = "SELECT DISTINCT id1, id2 FROM pair_labels WHERE label = 1 AND id2 IS NOT NULL"
+
+KEYED_FOLDS_SQL = "WITH " + CLEAN_PAIRS_CTE + """
+SELECT id1, id2, label,
+  CASE WHEN CAST('0x' || substr(md5('18 ' || CAST(id1 AS VARCHAR) || ' ' || CAST(id2 AS VARCHAR)), 1, 8) AS BIGINT)
+            % 10 < 4 THEN 'train' ELSE 'test' END AS fold
+FROM clean_pairs"""
+
+FIRST_PAIRS_SQL = "WITH " + CLEAN_PAIRS_CTE + " SELECT * FROM clean_pairs ORDER BY id1, id2 LIMIT 1000"
+
+TRAIN_AND_QUERY_PAIRS_SQL = "WITH " + CLEAN_PAIRS_CTE + """
+SELECT id1, id2, label, 'train' AS role FROM clean_pairs
+UNION ALL
+SELECT DISTINCT id1, id2, CAST(NULL AS INTEGER) AS label, 'query' AS role FROM pair_queries"""
+
+PAIRS_WITH_ENDPOINTS_SQL = "WITH " + CURRENT_PAPERS_CTE + ", " + CLEAN_PAIRS_CTE + """
+SELECT p.id1, p.id2, p.label, a.year AS year1, a.title AS title1, a.authors AS authors1, a.journal AS journal1,
+  a.abstract AS abstract1, b.year AS year2, b.title AS title2, b.authors AS authors2, b.journal AS journal2,
+  b.abstract AS abstract2
+FROM clean_pairs p JOIN current_papers a ON a.paper_id = p.id1 JOIN current_papers b ON b.paper_id = p.id2"""
+
+PAPERS_TEXT_FILLED_SQL = "WITH " + CURRENT_PAPERS_CTE + """
+SELECT paper_id, year, coalesce(title, '') AS title, authors, journal, coalesce(abstract, '') AS abstract, revised_at
+FROM current_papers"""
+
+LABELLED_GRAPH_EDGES_SQL = """
+SELECT id1, id2, label FROM pair_labels
+WHERE label IN (0, 1) AND id1 IN (SELECT paper_id FROM papers) AND id2 IN (SELECT paper_id FROM papers)"""
+
+QUERIES_WITH_LABELS_SQL = """
+SELECT q.id1, q.id2, q.asked_at, l.label FROM pair_queries q
+JOIN pair_labels l ON l.id1 = q.id1 AND l.id2 = q.id2"""
+
+QUERIES_MATCHING_CITATIONS_SQL = """
+SELECT q.id1, q.id2, q.asked_at, c.listed_at FROM pair_queries q
+JOIN citations c ON c.citing_id = q.id1 AND c.cited_id = q.id2"""
+
+QUERY_CITATION_ROW_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM pair_queries) AS predicted, (SELECT count(*) FROM citations) AS true_edges,
+  (SELECT count(*) FROM pair_queries q JOIN citations c ON c.citing_id = q.id1 AND c.cited_id = q.id2) AS hits"""
+
+QUERY_LINK_SCORES_SQL = """
+WITH p AS (SELECT DISTINCT id1, id2 FROM pair_queries),
+g AS (SELECT DISTINCT citing_id, cited_id FROM citations),
+c AS (SELECT (SELECT count(*) FROM p) AS predicted, (SELECT count(*) FROM g) AS true_edges,
+  (SELECT count(*) FROM p JOIN g ON g.citing_id = p.id1 AND g.cited_id = p.id2) AS hits),
+r AS (SELECT *, CASE WHEN predicted > 0 THEN hits / predicted ELSE 0.0 END AS precision,
+  CASE WHEN true_edges > 0 THEN hits / true_edges ELSE 0.0 END AS recall FROM c)
+SELECT predicted, true_edges, hits, precision, recall,
+  CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM r"""
