@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import metrics, models
 from citeweave.operators import pairs as P
 from citeweave.plans.features import (CLASSIFIER_GRAPH_FEATURES, CONTENT_FEATURES, content_features,
-                                      graph_features)
+                                      graph_feature_tables, graph_features_with)
 from citeweave.plans.inputs import CLEAN_PAIRS_CTE, CURRENT_PAPERS_CTE, Inputs
 from citeweave.plans.text import title_vectors_w2v
 from citeweave.sources.sinks import write_run_record, write_table
@@ -64,20 +64,27 @@ def content_link_weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.classification_scores(content_link_classifier(spark, tables_dir))
 
 
+def graph_tables(inp: Inputs, graph_pairs: DataFrame, name: str) -> dict[str, DataFrame]:
+    """Written per-paper inputs of the graph features: title word vectors, TF-IDF,
+    neighbour multiplicities, in-degrees and years."""
+    w2v = write_table(title_vectors_w2v(inp), inp.out(f"{name}_title_word2vec"))
+    tables = graph_feature_tables(inp.current, graph_pairs, title_vectors=w2v)
+    return {k: (v if k == "title_vectors" else write_table(v, inp.out(f"{name}_{k}"))) for k, v in tables.items()}
+
+
+def graph_feature_arrays(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """L1-scaled graph feature arrays of ``pairs``, in the classifier's order."""
+    feats = graph_features_with(pairs, tables)
+    return models.normalize_rows(models.assemble_features(feats, CLASSIFIER_GRAPH_FEATURES))
+
+
 def _graph_model(inp: Inputs, train_pairs: DataFrame, graph_pairs: DataFrame, name: str):
     """Fit the graph job's 10-tree forest on L1-scaled graph features of ``train_pairs``."""
-    w2v = write_table(title_vectors_w2v(inp), inp.out("title_word2vec"))
-    feats = graph_features(train_pairs, inp.current, graph_pairs, title_vectors=w2v)
-    feats = models.normalize_rows(models.assemble_features(feats, CLASSIFIER_GRAPH_FEATURES))
+    tables = graph_tables(inp, graph_pairs, name)
+    feats = graph_feature_arrays(train_pairs, tables)
     feats = write_table(feats.select("id1", "id2", "label", "features"), inp.out(f"{name}_features"))
     model = models.fit_random_forest(feats, num_trees=GRAPH_TREES, seed=SEED)
-    return model, feats, w2v
-
-
-def graph_features_for(inp: Inputs, pairs: DataFrame, graph_pairs: DataFrame, w2v: DataFrame) -> DataFrame:
-    """L1-scaled graph feature arrays of ``pairs`` for an already fitted model."""
-    feats = graph_features(pairs, inp.current, graph_pairs, title_vectors=w2v)
-    return models.normalize_rows(models.assemble_features(feats, CLASSIFIER_GRAPH_FEATURES))
+    return model, feats, tables
 
 
 def graph_link_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,8 +114,8 @@ def graph_link_holdout_classifier(spark: SparkSession, tables_dir: str) -> DataF
     train = folded.filter(F.col("fold") == "train").select("id1", "id2", "label")
     test = folded.filter(F.col("fold") == "test").select("id1", "id2", "label")
     train_all = P.keyed_split(inp.clean_pairs, seed=SEED).filter(F.col("fold") == "train")
-    model, _, w2v = _graph_model(inp, train, train_all, "graph_holdout")
-    test_feats = graph_features_for(inp, test, train_all, w2v)
+    model, _, tables = _graph_model(inp, train, train_all, "graph_holdout")
+    test_feats = graph_feature_arrays(test, tables)
     pred = models.predict(model, test_feats)
     out = write_table(pred.select("id1", "id2", "label", "prediction"), inp.out("graph_holdout_predictions"))
     dropped = inp.clean_pairs.count() - folded.count()
@@ -120,15 +127,23 @@ def score_query_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score distinct submitted pairs between dated current papers with the graph
     model trained on all clean pairs.  Writes and returns the scores."""
     inp = Inputs(spark, tables_dir)
-    model, _, w2v = _graph_model(inp, kept_pairs(inp.clean_pairs, inp.dated), inp.clean_pairs, "score_model")
-    return write_table(score_pairs(inp, model, w2v, inp.pair_queries), inp.out("query_scores"))
+    model, tables = scoring_model(inp)
+    return write_table(score_pairs(model, tables, inp.pair_queries), inp.out("query_scores"))
+
+
+def scoring_model(inp: Inputs):
+    """The graph model trained on all clean pairs, with its written feature tables."""
+    model, _, tables = _graph_model(inp, kept_pairs(inp.clean_pairs, inp.dated), inp.clean_pairs, "score_model")
+    return model, tables
 
 
-def score_pairs(inp: Inputs, model, w2v: DataFrame, queries: DataFrame) -> DataFrame:
-    """(id1, id2, probability, prediction) for the distinct scorable pairs of ``queries``."""
+def score_pairs(model, tables: dict[str, DataFrame], queries: DataFrame) -> DataFrame:
+    """(id1, id2, probability, prediction) for the distinct pairs of ``queries`` with
+    two different dated current papers."""
     pairs = queries.select("id1", "id2").distinct().filter(F.col("id1") != F.col("id2"))
-    pairs = kept_pairs(pairs, inp.dated).withColumn("label", F.lit(None).cast("int"))
-    feats = graph_features_for(inp, pairs, inp.clean_pairs, w2v)
+    dated = tables["years"].filter(F.col("year").isNotNull())
+    pairs = kept_pairs(pairs, dated).withColumn("label", F.lit(None).cast("int"))
+    feats = graph_feature_arrays(pairs, tables)
     pred = models.predict(model, feats, keep=["id1", "id2"])
     return pred.select("id1", "id2", "probability",
                        F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))

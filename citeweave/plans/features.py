@@ -119,8 +119,8 @@ def pair_common_neighbors_distinct(spark: SparkSession, tables_dir: str) -> Data
     return _common(spark, tables_dir, distinct=True)
 
 
-def with_in_degree_gap(pairs: DataFrame, current: DataFrame, graph_pairs: DataFrame) -> DataFrame:
-    deg = graph.in_degree(current, graph_pairs)
+def with_in_degree_gap(pairs: DataFrame, deg: DataFrame) -> DataFrame:
+    """``pairs`` with |in_degree1 - in_degree2| from the (paper_id, in_degree) table."""
     d1 = deg.select(F.col("paper_id").alias("id1"), F.col("in_degree").alias("_d1"))
     d2 = deg.select(F.col("paper_id").alias("id2"), F.col("in_degree").alias("_d2"))
     return pairs.join(d1, "id1").join(d2, "id2").withColumn(
@@ -130,7 +130,7 @@ def with_in_degree_gap(pairs: DataFrame, current: DataFrame, graph_pairs: DataFr
 def pair_in_degree_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute difference of label-1 in-degrees per clean pair."""
     inp = Inputs(spark, tables_dir)
-    return with_in_degree_gap(inp.clean_pairs, inp.current, inp.clean_pairs).select(
+    return with_in_degree_gap(inp.clean_pairs, graph.in_degree(inp.current, inp.clean_pairs)).select(
         "id1", "id2", "label", "in_degree_gap")
 
 
@@ -175,31 +175,54 @@ def content_features(pairs: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def graph_features(pairs: DataFrame, current: DataFrame, graph_pairs: DataFrame,
-                   title_vectors: DataFrame | None = None) -> DataFrame:
-    """The five graph features of each pair, the graph built from the label-1 rows
-    of ``graph_pairs``: abstract_sim (squared-norm cosine, TF-IDF width 2000),
-    common_neighbors (bags), year_gap, title_sim and in_degree_gap.
-
-    ``title_vectors`` are dense (paper_id, vector) title vectors; without them
-    title_sim uses title TF-IDF (width 1000).  A missing vector counts as zero."""
+def graph_feature_tables(current: DataFrame, graph_pairs: DataFrame,
+                         title_vectors: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The per-paper inputs of the graph features: TF-IDF vectors (abstract width
+    2000, and title width 1000 unless dense ``title_vectors`` are given), the
+    neighbour multiplicities and in-degrees of the label-1 rows of
+    ``graph_pairs``, and the years of ``current``."""
     spec = {"abstract": ("abstract", 2000)}
     if title_vectors is None:
         spec["title"] = ("title", 1000)
-    feats = with_vector_stats(pairs, current, spec)
+    tables = {
+        "vectors": text_vectors(current, spec),
+        "nb": graph.neighbor_multiplicity(graph_pairs),
+        "deg": graph.in_degree(current, graph_pairs),
+        "years": current.select("paper_id", "year"),
+    }
+    if title_vectors is not None:
+        tables["title_vectors"] = title_vectors
+    return tables
+
+
+def graph_features_with(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The five graph features of each pair from :func:`graph_feature_tables`:
+    abstract_sim (squared-norm cosine), common_neighbors (bags), year_gap,
+    title_sim and in_degree_gap.  A missing vector counts as zero."""
+    dense_titles = "title_vectors" in tables
+    fields = ["abstract"] if dense_titles else ["abstract", "title"]
+    feats = vectors.attach_vector_stats(pairs, tables["vectors"], fields)
     feats = feats.withColumn("abstract_sim", vectors.cosine_squared_norms("abstract"))
-    if title_vectors is None:
-        feats = feats.withColumn("title_sim", vectors.cosine_squared_norms("title"))
-    else:
-        sims = vectors.dense_pair_similarity(pairs.select("id1", "id2"), title_vectors, "title_sim")
+    if dense_titles:
+        sims = vectors.dense_pair_similarity(pairs.select("id1", "id2"), tables["title_vectors"], "title_sim")
         feats = feats.join(sims, ["id1", "id2"], "left").fillna(0.0, subset=["title_sim"])
-    nb = graph.neighbor_multiplicity(graph_pairs)
-    feats = graph.common_neighbors(feats, nb)
-    feats = with_in_degree_gap(feats, current, graph_pairs)
-    feats = with_years(feats, current).withColumn("year_gap", P.year_gap(F.col("year1"), F.col("year2")))
+    else:
+        feats = feats.withColumn("title_sim", vectors.cosine_squared_norms("title"))
+    feats = graph.common_neighbors(feats, tables["nb"])
+    feats = with_in_degree_gap(feats, tables["deg"])
+    feats = P.attach_endpoints(feats, tables["years"], ["year"])
+    feats = feats.withColumn("year_gap", P.year_gap(F.col("year1"), F.col("year2")))
     return feats.select("id1", "id2", "label", *GRAPH_FEATURES)
 
 
+def graph_features(pairs: DataFrame, current: DataFrame, graph_pairs: DataFrame,
+                   title_vectors: DataFrame | None = None) -> DataFrame:
+    """The five graph features of each pair, the graph built from the label-1 rows
+    of ``graph_pairs``; title_sim uses dense ``title_vectors`` when given, else
+    title TF-IDF (width 1000)."""
+    return graph_features_with(pairs, graph_feature_tables(current, graph_pairs, title_vectors))
+
+
 def content_pair_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The content job's five features of every clean pair."""
     inp = Inputs(spark, tables_dir)

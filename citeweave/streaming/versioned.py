@@ -1,0 +1,97 @@
+"""A table merged by micro-batches, kept as one folder per committed batch.
+
+``foreachBatch`` sinks merge each batch into the table.  Batch ``n`` writes
+``<root>/v=<n>`` from the newest version committed before ``n``, so a batch
+replayed after a failure is rebuilt from the same state and overwrites its own
+folder: the merge is idempotent and the table is exactly-once.  A version is
+committed when Spark's job commit has written its ``_SUCCESS`` marker.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+
+VERSION_PREFIX = "v="
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
+
+    def _fs_path(self, path: str):
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
+
+    def _path(self, version: int) -> str:
+        return posixpath.join(self.root, f"{VERSION_PREFIX}{version:012d}")
+
+    def versions(self) -> list[int]:
+        """Committed versions, oldest first."""
+        fs, root = self._fs_path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(VERSION_PREFIX):
+                version = int(name[len(VERSION_PREFIX):])
+                fs2, marker = self._fs_path(posixpath.join(self._path(version), "_SUCCESS"))
+                if fs2.exists(marker):
+                    out.append(version)
+        return sorted(out)
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(self._path(version))
+
+    def latest_before(self, batch_id: int) -> int | None:
+        older = [v for v in self.versions() if v < batch_id]
+        return older[-1] if older else None
+
+    def previous(self, batch_id: int, empty: DataFrame) -> DataFrame:
+        """The table as of the last version before ``batch_id``; ``empty`` if none."""
+        v = self.latest_before(batch_id)
+        return empty if v is None else self.read(v)
+
+    def commit(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._path(batch_id))
+        self._written.append(batch_id)
+        self._prune()
+
+    def _prune(self) -> None:
+        """Remove versions this object wrote itself, beyond the newest ``keep``."""
+        newest = self.versions()[-self.keep:]
+        for v in list(self._written):
+            if v not in newest and v < newest[0]:
+                fs, p = self._fs_path(self._path(v))
+                fs.delete(p, True)
+                self._written.remove(v)
+
+    def current(self, empty: DataFrame) -> DataFrame:
+        vs = self.versions()
+        return empty if not vs else self.read(vs[-1])
+
+
+class BatchFolders:
+    """An append-only table written as one folder per micro-batch; a replayed
+    batch overwrites its own folder, so each row lands once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(posixpath.join(self.root, f"batch={batch_id:012d}"))
+
+    def read(self, empty: DataFrame) -> DataFrame:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(p) or len(fs.listStatus(p)) == 0:
+            return empty
+        return self.spark.read.option("basePath", self.root).parquet(self.root).select(*empty.columns)
