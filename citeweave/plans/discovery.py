@@ -43,10 +43,14 @@ def title_similar_pairs_minhash(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def abstract_near_pairs_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Random-projection self-join of width-10 abstract TF-IDF vectors, distance < 0.7."""
-    cur = Inputs(spark, tables_dir).current
-    vec = text.tfidf(cur, "abstract", 10)
-    return similarity.euclidean_projection_join(vec, 10, cur, THRESHOLD, bucket_length=1.0, num_tables=1)
+    """Near-copy abstracts: random-projection self-join of the abstract TF-IDF
+    vectors (width 1000, zero vectors left out), Euclidean distance < 0.7.
+
+    Width-10 vectors have norms below 1, so at that width nearly every pair lies
+    within 0.7; the content job's width-1000 vectors make the join find papers
+    whose abstracts are near copies."""
+    vec = text.tfidf(Inputs(spark, tables_dir).current, "abstract", 1000)
+    return similarity.euclidean_projection_join(vec, 1000, THRESHOLD, bucket_length=0.15, num_tables=8, band_size=8)
 
 
 def _exact_in_range(inp: Inputs) -> DataFrame:
