@@ -42,7 +42,10 @@ def inverse_document_frequency(tf: DataFrame, n_docs: DataFrame) -> DataFrame:
     ``n_docs`` is the one-row table of :func:`document_count`; N counts every
     document, also those without tokens.  The result has at most one row per
     bucket, so it is small whatever the number of documents."""
-    df = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+    # Counting the non-null tf column (every row has one) keeps this branch's
+    # term-count plan identical to the one apply_idf reads, so Spark computes
+    # the term counts once and reuses that shuffle for both.
+    df = tf.groupBy("bucket").agg(F.count("tf").alias("df"))
     return df.crossJoin(F.broadcast(n_docs)).select(
         "bucket",
         "df",

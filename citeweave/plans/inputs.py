@@ -69,7 +69,8 @@ class Inputs:
 # Reference SQL (DuckDB) for the shared clean inputs, used by the SQL of the jobs.
 CURRENT_PAPERS_CTE = """current_papers AS (
   SELECT paper_id, year, title, authors, journal, abstract, revised_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY revised_at DESC) AS rn FROM papers)
+    SELECT *, row_number() OVER (PARTITION BY paper_id ORDER BY revised_at DESC) AS rn FROM papers
+    WHERE paper_id IS NOT NULL)
   WHERE rn = 1)"""
 
 CLEAN_PAIRS_CTE = """usable_pairs AS (

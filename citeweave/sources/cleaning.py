@@ -45,12 +45,18 @@ def split_papers(papers: DataFrame) -> Split:
 def current_papers(papers: DataFrame) -> DataFrame:
     """One row per paper_id: the version with the greatest revised_at.
 
-    ``max_by`` is a partial aggregate, so versions are reduced map-side before
-    the shuffle and arrival order has no effect."""
-    latest = F.max_by(F.struct(*PAPER_COLUMNS), F.col("revised_at"))
-    return papers.groupBy("paper_id").agg(latest.alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in PAPER_COLUMNS]
-    )
+    Two different versions never share paper_id and revised_at, so each column
+    is taken by its own ``max_by``: a job that needs only some columns has the
+    others pruned from the scan and the shuffle (a struct of all columns would
+    carry every abstract through every branch).  ``max_by`` is a partial
+    aggregate, so versions are reduced map-side and arrival order has no effect.
+    A row without a paper_id names no paper and is left out; stating that filter
+    here keeps every branch of a job that reads current papers identical, so
+    Spark computes the shared shuffles once."""
+    order = F.col("revised_at")
+    latest = [F.max_by(c, order).alias(c) for c in PAPER_COLUMNS if c not in ("paper_id", "revised_at")]
+    return papers.filter(F.col("paper_id").isNotNull()).groupBy("paper_id").agg(
+        *latest, F.max(order).alias("revised_at")).select(*PAPER_COLUMNS)
 
 
 def paper_ids(papers: DataFrame) -> DataFrame:
