@@ -42,7 +42,8 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     """``source, source_size, target``: shares of all words by weight, none above ``most`` times its source.
 
     With sources in order of cap over weight, those up to some place are at their caps and
-    the rest share what is left by weight.  Works on one row for each source."""
+    the rest share what is left by weight; the right place is the one with the highest
+    level of words for each unit of weight.  Works on one row for each source."""
     by_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weighted = by_source.withColumn("weight", F.get(F.array(*map(F.lit, weights)), F.pmod(place, F.lit(len(weights)))))
@@ -51,8 +52,7 @@ def targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     before, everything = order.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(before), F.lit(0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    level = weighted.withColumn("level", left / open_weight).withColumn("ratio", cap / F.col("weight"))
-    level = level.withColumn("level", F.min(F.when(F.col("ratio") >= F.col("level"), F.col("level"))).over(everything))
+    level = weighted.withColumn("level", left / open_weight).withColumn("level", F.max("level").over(everything))
     return level.select("source", "source_size", F.least(cap.cast("double"), F.col("weight") * F.col("level")).alias("target"))
 
 
