@@ -43,7 +43,7 @@ def _full(packed: bytes, top: int) -> np.ndarray:
     return out.reshape(-1).view("u8")
 
 
-def _pack_ids(ids: np.ndarray) -> bytes:
+def pack_ids(ids: np.ndarray) -> bytes:
     """Ascending ids as a first one and steps of as few bytes as they need."""
     if not len(ids):
         return b""
@@ -52,7 +52,7 @@ def _pack_ids(ids: np.ndarray) -> bytes:
     return bytes([size]) + ids[:1].tobytes() + steps.astype(f"u{size}").tobytes()
 
 
-def _unpack_ids(packed: bytes) -> np.ndarray:
+def unpack_ids(packed: bytes) -> np.ndarray:
     if not packed:
         return np.zeros(0, "i8")
     steps = np.frombuffer(packed, f"u{packed[0]}", offset=9).astype("i8")
@@ -61,7 +61,7 @@ def _unpack_ids(packed: bytes) -> np.ndarray:
 
 def _by_document(hashes: np.ndarray, docs: np.ndarray) -> tuple[bytes, bytes]:
     order = np.argsort(docs, kind="stable")
-    return _short(hashes[order]), _pack_ids(docs[order])
+    return _short(hashes[order]), pack_ids(docs[order])
 
 
 def earliest(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +113,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         top = table["part"][0].as_py() >> (bits - 8)
-        of = lambda h, d: ([_full(x, top) for x in table[h].to_pylist()], [_unpack_ids(x) for x in table[d].to_pylist()])
+        of = lambda h, d: ([_full(x, top) for x in table[h].to_pylist()], [unpack_ids(x) for x in table[d].to_pylist()])
         every, owner = _sorted(*of("hashes", "docs"))
         _, later = earliest(every, owner)
         known, known_docs = of("known", "known_docs")
@@ -123,7 +123,7 @@ def repeated_windows(docs: DataFrame, n: int) -> DataFrame:
         every, owner, home = every[order], owner[order], home[order]
         ends = [*np.flatnonzero(np.diff(home, prepend=n)), len(home)] if len(home) else [0]
         cuts = list(zip(ends, ends[1:], strict=False))
-        return pa.table({"bucket": pa.array([int(home[a]) for a, _ in cuts], pa.int32()), "hashes": pa.array([every[a:b].tobytes() for a, b in cuts], pa.binary()), "docs": pa.array([_pack_ids(owner[a:b]) for a, b in cuts], pa.binary())})
+        return pa.table({"bucket": pa.array([int(home[a]) for a, _ in cuts], pa.int32()), "hashes": pa.array([every[a:b].tobytes() for a, b in cuts], pa.binary()), "docs": pa.array([pack_ids(owner[a:b]) for a, b in cuts], pa.binary())})
 
     return texts(docs).mapInArrow(windows, ROWS).groupBy("part").applyInArrow(settle, "bucket int, hashes binary, docs binary")
 
@@ -144,7 +144,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def rewrite(table: pa.Table, found: pa.Table) -> pa.Table:
         hashes = np.concatenate([np.zeros(0, "u8"), *(np.frombuffer(x, "u8") for x in found["hashes"].to_pylist())])
-        owner = np.concatenate([np.zeros(0, "i8"), *(_unpack_ids(x) for x in found["docs"].to_pylist())])
+        owner = np.concatenate([np.zeros(0, "i8"), *(unpack_ids(x) for x in found["docs"].to_pylist())])
         order = np.argsort(owner, kind="stable")
         hashes, owner = hashes[order], owner[order]
         kept, n_words, removed = [], [], []
