@@ -17,9 +17,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """Ids and whole texts only, null texts as empty; other columns can't clash."""
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+def texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """Ids and whole texts, null texts as empty; of other columns only those asked for, so that none can clash."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def partitions(spark: SparkSession) -> int:

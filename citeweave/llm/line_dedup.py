@@ -131,8 +131,12 @@ def probe(index: DataFrame, asked: DataFrame, shards: int, min_docs: int = MIN_D
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, kept, n_lines, n_dropped``: texts without the lines that a later document holds too, if at least MIN_DOCS do."""
+    """``doc_id, rest, kept, n_lines, n_dropped``: texts without the lines that a later document holds too, if at least MIN_DOCS do.
+
+    ``rest`` holds the other columns of the input."""
     n = 2 * partitions(docs.sparkSession)
+    rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
+    spread = texts(docs, rest.alias("rest")).withColumn("bucket", bucket("doc_id", n))
     docs = texts(docs)
     held = docs.mapInArrow(_held, "doc_id bigint, high bigint, low bigint").withColumn("bucket", bucket("doc_id", n))
     held = cut(held.groupBy("bucket", "high", "low").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("latest")))
@@ -149,10 +153,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
             kept.append(b"\n".join(stay).decode("utf-8"))
             n_lines.append(len(split))
             n_dropped.append(len(split) - len(stay))
-        return pa.table({"doc_id": table["doc_id"], "kept": pa.array(kept, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())})
+        return pa.table({"doc_id": table["doc_id"], "rest": table["rest"], "kept": pa.array(kept, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_dropped": pa.array(n_dropped, pa.int64())})
 
-    spread = docs.withColumn("bucket", bucket("doc_id", n))
-    return spread.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(rewrite, "doc_id bigint, kept string, n_lines bigint, n_dropped bigint")
+    schema = f"doc_id bigint, rest {spread.schema['rest'].dataType.simpleString()}, kept string, n_lines bigint, n_dropped bigint"
+    return spread.groupBy("bucket").cogroup(repeated.groupBy("bucket")).applyInArrow(rewrite, schema)
 
 
 def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
