@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeweave.functions.text import WHITESPACE
+from citeweave.functions.text import WHITESPACE, lower_each
 
 
 def raw_names(authors: Column) -> Column:
@@ -21,7 +21,7 @@ def normalized_names(authors: Column) -> Column:
     """Distinct names, each trimmed of white space and lower-cased; empty names dropped."""
     parts = F.split(F.coalesce(authors, F.lit("")), ",", -1)
     cleaned = F.transform(
-        parts, lambda x: F.lower(F.regexp_replace(x, "^" + WHITESPACE + "+|" + WHITESPACE + r"+\z", ""))
+        parts, lambda x: lower_each(F.regexp_replace(x, "^" + WHITESPACE + "+|" + WHITESPACE + r"+\z", ""))
     )
     return F.array_distinct(F.filter(cleaned, lambda x: x != ""))
 

@@ -17,6 +17,12 @@ WHITESPACE = r"[ \t\n\x0B\f\r]"
 BLANK_CHARS = " \t\r\n"
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case character by character: a capital sigma is never a final one, and a
+    dotted capital I is one letter."""
+    return F.lower(F.translate(text, "\u03a3\u0130", "\u03c3i"))
+
+
 def tokens(text: Column) -> Column:
     """Lower-cased tokens split at every single white-space character.
 
@@ -24,7 +30,7 @@ def tokens(text: Column) -> Column:
     otherwise trailing white space is removed and the rest is split at each
     white-space character, so leading or doubled white space leaves empty tokens.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    lowered = lower_each(F.coalesce(text, F.lit("")))
     stripped = F.regexp_replace(lowered, WHITESPACE + r"+\z", "")
     return (
         F.when(lowered == "", F.array(F.lit("")))

@@ -38,15 +38,6 @@ def drop_self_pairs(pairs: DataFrame, a: str = "id1", b: str = "id2") -> DataFra
     return pairs.filter(F.col(a) != F.col(b))
 
 
-def filter_pairs(pairs: DataFrame, label: int | None = None, role: str | None = None) -> DataFrame:
-    """Keep rows with the given label and/or role."""
-    if label is not None:
-        pairs = pairs.filter(F.col("label") == label)
-    if role is not None:
-        pairs = pairs.filter(F.col("role") == role)
-    return pairs
-
-
 def positive_pairs(pair_labels: DataFrame) -> DataFrame:
     """Distinct ordered pairs with some label-1 row and a non-null id2."""
     return (
@@ -70,9 +61,11 @@ def keyed_split(pairs: DataFrame, seed: int = 18, train_share: int = 4) -> DataF
 
 
 def random_split(pairs: DataFrame, train_weight: float = 0.4, seed: int = 18) -> DataFrame:
-    """Add a ``fold`` column drawn at random with a seed: each row once, 'train'
-    with probability ``train_weight``.  The draw repeats for the same layout."""
-    return pairs.withColumn("fold", F.when(F.rand(seed) < train_weight, "train").otherwise("test"))
+    """Add a ``fold`` column drawn with a seed: 'train' with probability ``train_weight``.
+
+    The draw is a hash of seed and ids, so it repeats whatever the order of the rows."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "id1", "id2"), F.lit(1 << 40)) / float(1 << 40)
+    return pairs.withColumn("fold", F.when(draw < train_weight, "train").otherwise("test"))
 
 
 def limit_pairs(pairs: DataFrame, n: int = 1000) -> DataFrame:

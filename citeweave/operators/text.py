@@ -73,44 +73,23 @@ def tfidf(docs: DataFrame, text_col: str, num_features: int = 1000, id_col: str
     return apply_idf(tf, idf, id_col)
 
 
-def vectors_as_map(vectors: DataFrame, id_col: str = "paper_id") -> DataFrame:
-    """Collect long-form vectors into one ``map<int,double>`` per document.
-
-    A vector has at most one entry per bucket, so its map is bounded by the width."""
-    return vectors.groupBy(id_col).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket", "weight"))).alias("vector")
-    )
-
-
-DOCS_PER_TRAINING_PARTITION = 5_000_000
-
-
-def training_partitions(num_docs: int, max_partitions: int,
-                        per_partition: int = DOCS_PER_TRAINING_PARTITION) -> int:
-    """How many partitions Word2Vec trains in: one per ``per_partition`` documents,
-    at least 1 and at most ``max_partitions``.  Small inputs train in one
-    partition (the most exact model); large ones are spread over the cluster."""
-    return max(1, min(max_partitions, -(-num_docs // per_partition)))
+TRAINING_PARTITIONS = 4
 
 
 def word2vec_embed(docs: DataFrame, text_col: str, size: int = 20, window: int = 5, min_count: int = 0,
-                   seed: int = 42, num_partitions: int | None = None, max_iter: int = 1,
+                   seed: int = 42, num_partitions: int = TRAINING_PARTITIONS, max_iter: int = 1,
                    id_col: str = "paper_id") -> tuple[DataFrame, object]:
     """Skip-gram word vectors learned from the documents' tokens, and per document
     the mean vector of its tokens (repeats weighted by count, zeros for no tokens).
 
     Rows with null text take no part.  Returns ``(vectors, model)`` with
     ``vectors`` as (id, vector array<double>).  ``num_partitions`` sets the
-    training parallelism of MLlib's Word2Vec; by default it follows the number
-    of documents (:func:`training_partitions`), capped by the session's default
-    parallelism.  For a given seed, input and partition count the model is
-    reproducible."""
+    training parallelism of MLlib's Word2Vec.  It never follows from the data or
+    the cluster, so the same seed and input give the same model everywhere; raise it
+    for corpora whose training would take too long."""
     sentences = docs.filter(F.col(text_col).isNotNull()).select(
         id_col, tokens(F.col(text_col)).alias("_words")
     )
-    if num_partitions is None:
-        spark = docs.sparkSession
-        num_partitions = training_partitions(sentences.count(), spark.sparkContext.defaultParallelism)
     w2v = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, inputCol="_words",
         outputCol="_vec", numPartitions=num_partitions, maxIter=max_iter,

@@ -131,9 +131,9 @@ def score_query_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(score_pairs(model, tables, inp.pair_queries), inp.out("query_scores"))
 
 
-def scoring_model(inp: Inputs):
-    """The graph model trained on all clean pairs, with its written feature tables."""
-    model, _, tables = _graph_model(inp, kept_pairs(inp.clean_pairs, inp.dated), inp.clean_pairs, "score_model")
+def scoring_model(inp: Inputs, name: str = "score_model"):
+    """The graph model trained on all clean pairs, with its feature tables written under ``name``."""
+    model, _, tables = _graph_model(inp, kept_pairs(inp.clean_pairs, inp.dated), inp.clean_pairs, name)
     return model, tables
 
 

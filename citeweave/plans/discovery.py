@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions.text import is_blank
 from citeweave.operators import clustering, metrics, similarity, text
 from citeweave.operators import pairs as P
 from citeweave.plans.inputs import CURRENT_PAPERS_CTE, Inputs
@@ -44,12 +45,18 @@ def title_similar_pairs_minhash(spark: SparkSession, tables_dir: str) -> DataFra
 
 def abstract_near_pairs_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy abstracts: random-projection self-join of the abstract TF-IDF
-    vectors (width 1000, zero vectors left out), Euclidean distance < 0.7.
+    vectors (width 1000), Euclidean distance < 0.7.  Papers without an abstract
+    count for the document frequencies but are paired with none.
 
     Width-10 vectors have norms below 1, so at that width nearly every pair lies
     within 0.7; the content job's width-1000 vectors make the join find papers
     whose abstracts are near copies."""
-    vec = text.tfidf(Inputs(spark, tables_dir).current, "abstract", 1000)
+    return near_abstracts(Inputs(spark, tables_dir).current)
+
+
+def near_abstracts(papers: DataFrame) -> DataFrame:
+    written = papers.filter(~is_blank(F.col("abstract"))).select("paper_id")
+    vec = text.tfidf(papers, "abstract", 1000).join(written, "paper_id", "left_semi")
     return similarity.euclidean_projection_join(vec, 1000, THRESHOLD, bucket_length=0.15, num_tables=8, band_size=8)
 
 
@@ -128,10 +135,10 @@ def qualifying_pairs(inp: Inputs) -> DataFrame:
     """Pairs of papers with valid years, similar titles (min-hash join, distance
     < 0.7) and the same two-means era, with both years."""
     vec = title_vectors(inp).join(inp.points.select("paper_id"), "paper_id", "left_semi")
-    pairs = similarity.minhash_join(vec, THRESHOLD, MINHASH_TABLES)
     eras = clustering.two_era_years(clustering.year_histogram(inp.points))
-    pairs = _with_eras(_with_pair_years(pairs, inp.points), eras)
-    return pairs.filter(F.col("era_a") == F.col("era_b")).select("id_a", "id_b", "distance", "year_a", "year_b")
+    groups = inp.points.join(F.broadcast(eras), "year").select("paper_id", F.col("era").alias("group"))
+    pairs = similarity.minhash_join(vec, THRESHOLD, MINHASH_TABLES, groups=groups)
+    return _with_pair_years(pairs, inp.points).select("id_a", "id_b", "distance", "year_a", "year_b")
 
 
 def links_from_pairs(pairs: DataFrame) -> DataFrame:

@@ -26,11 +26,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one raw table of a data folder as a file stream, in file order."""
-    reader = spark.readStream.schema(schemas.RAW_TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one raw table of a data folder as a file stream, in file order.
+
+    The table is a single file or a folder of part files.  A stream only accepts a
+    single file's path when it is a pattern, so the last letter is written as one."""
+    reader = spark.readStream.schema(schemas.RAW_TABLES[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name)[:-1] + "[t]")
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -48,9 +51,9 @@ def conform_columns(df: DataFrame, types: dict[str, str], renames: dict[str, str
 def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     """Headerless six-column node CSV (id, year, title, authors, journal, abstract).
 
-    Quoted fields may hold commas; empty fields are null.  Ids become long and
+    Quoted fields may hold commas, line breaks and doubled quotes; empty fields are null.  Ids become long and
     years int, with unparsable values null."""
-    raw = spark.read.csv(path, schema=schemas.NODE_FILE, header=False, multiLine=False)
+    raw = spark.read.csv(path, schema=schemas.NODE_FILE, header=False, multiLine=True, escape='"')
     return conform_columns(
         raw,
         {"id": "bigint", "year": "int", "title": "string", "authors": "string",

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +20,7 @@ from citeweave import schemas
 from citeweave.sources import cleaning
 from citeweave.sources.tables import read_stream_table, read_table
 from citeweave.streaming.runner import run_available, stream_paths
-from citeweave.streaming.versioned import BatchFolders, VersionedTable
+from citeweave.streaming.versioned import BatchFolders, VersionedTable, committed_folders
 
 EDGE_KEYS = ["citing_id", "cited_id"]
 
@@ -235,12 +236,24 @@ def run_query_scoring(queries: DataFrame, model, tables: dict[str, DataFrame], o
     return scores.read(_empty(spark, SCORES))
 
 
-def stream_query_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submitted pairs scored as they arrive with the graph model fixed beforehand."""
+def fixed_scoring_model(spark: SparkSession, tables_dir: str, saved: str):
+    """The model and feature tables saved below ``saved``; trained and saved at the first start."""
     from citeweave.plans.classifiers import scoring_model
     from citeweave.plans.inputs import Inputs
 
+    forest, features = posixpath.join(saved, "forest"), posixpath.join(saved, "features")
+    if "metadata" not in committed_folders(spark, forest):
+        model, tables = scoring_model(Inputs(spark, tables_dir), "stream_score_model")
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(posixpath.join(features, name))
+        model.write().overwrite().save(forest)
+    tables = {name: spark.read.parquet(posixpath.join(features, name)) for name in committed_folders(spark, features)}
+    return RandomForestClassificationModel.load(forest), tables
+
+
+def stream_query_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted pairs scored as they arrive with the graph model fixed beforehand."""
     ckpt, out = stream_paths(spark, tables_dir, "query_scoring")
-    model, tables = scoring_model(Inputs(spark, tables_dir))
+    model, tables = fixed_scoring_model(spark, tables_dir, posixpath.join(out, "model"))
     stream = read_stream_table(spark, tables_dir, "pair_queries", max_files=1)
     return run_query_scoring(stream, model, tables, out, ckpt)

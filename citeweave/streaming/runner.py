@@ -7,17 +7,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.session import checkpoint_root
-from citeweave.sources.sinks import output_path
 
 # Bumped when the layout of stream state or outputs changes, so old checkpoints are not reused.
-STREAM_LAYOUT = "s1"
+STREAM_LAYOUT = "s2"
 
 
 def stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
-    """(checkpoint folder, output folder) of stream ``name`` over ``tables_dir``."""
-    ckpt = posixpath.join(checkpoint_root(spark, tables_dir), STREAM_LAYOUT, name)
-    out = output_path(spark, tables_dir, posixpath.join(f"streams-{STREAM_LAYOUT}", name))
-    return ckpt, out
+    """(checkpoint folder, output folder) of stream ``name`` over ``tables_dir``.
+
+    Both are below one folder, so a checkpoint never outlives its output."""
+    root = posixpath.join(checkpoint_root(spark, tables_dir), STREAM_LAYOUT, name)
+    return posixpath.join(root, "checkpoint"), posixpath.join(root, "output")
 
 
 def run_available(stream: DataFrame, batch_fn, checkpoint: str, name: str, available_now: bool = True):

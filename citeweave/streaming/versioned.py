@@ -77,6 +77,15 @@ class VersionedTable:
         return empty if not vs else self.read(vs[-1])
 
 
+def committed_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders below ``root`` that Spark has finished writing."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return sorted(n for n in names if fs.exists(path(posixpath.join(root, n, "_SUCCESS"))))
+
+
 class BatchFolders:
     """An append-only table written as one folder per micro-batch; a replayed
     batch overwrites its own folder, so each row lands once."""

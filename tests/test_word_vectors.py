@@ -9,19 +9,12 @@ import numpy as np
 import pytest
 
 from citeweave.functions.text import tokens
-from citeweave.operators.text import training_partitions, word2vec_embed
+from citeweave.operators.text import word2vec_embed
 from citeweave.plans import features, text
 from citeweave.plans.inputs import Inputs
 from citeweave.plans.text import WORD2VEC_ITERATIONS, WORD2VEC_SEED
 
 
-def test_training_partitions_follow_input_size():
-    assert training_partitions(0, 8) == 1
-    assert training_partitions(10_000, 8) == 1
-    assert training_partitions(5_000_001, 8) == 2
-    assert training_partitions(10**10, 8) == 8
-
-
 @pytest.fixture(scope="module")
 def title_vectors(spark, sf001):
     rows = text.title_word2vec_vectors(spark, sf001).collect()
