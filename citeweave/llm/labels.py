@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from citeweave.llm.common import texts
 
 #: Labelled documents of each kind that a model is fitted on.
-EACH = 2_500
+EACH = 1_500
 
 
 def held_out(doc_id: Column | str) -> Column:

@@ -98,15 +98,17 @@ class StringKernelMachine:
     def fit(self, words: list[str], insult: np.ndarray, landmarks: list[str]) -> None:
         """Squared-hinge support vector machine on Nystroem features."""
         def features(of: list[str]) -> np.ndarray:
+            """Likeness to each landmark."""
             word, key, weight = subsequences(of)
-            out = np.zeros((len(of), len(landmarks)))
-            for j in range(len(landmarks)):
-                out[:, j] = np.bincount(word, weight * rows[j][key], len(of))
-            return out
+            place = np.minimum(np.searchsorted(known, key), len(known) - 1)
+            shared = known[place] == key
+            word, place, weight = word[shared], place[shared], weight[shared]
+            return np.column_stack([np.bincount(word, weight * row[place], len(of)) for row in rows])
 
         word, key, weight = subsequences(landmarks)
-        rows = np.zeros((len(landmarks), PLACES**ORDER), "f4")
-        rows[word, key] = weight
+        known, place = np.unique(key, return_inverse=True)
+        rows = np.zeros((len(landmarks), len(known)))
+        rows[word, place] = weight
         values, vectors = np.linalg.eigh(features(landmarks))
         whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
         x = np.column_stack([features(words) @ whiten, np.ones(len(words))])
@@ -117,7 +119,8 @@ class StringKernelMachine:
             inside = y * (x @ w) < 1
             a = x[inside] * share[inside, None]
             w = np.linalg.solve(a.T @ x[inside] + 1e-4 * np.eye(len(w)), a.T @ y[inside])
-        self.table, self.shift = ((whiten @ w[:-1]) @ rows).astype("f4"), float(w[-1])
+        self.table[:] = 0
+        self.table[known], self.shift = (whiten @ w[:-1]) @ rows, float(w[-1])
 
 
 def telling(sentences: list[list[str]], worth: dict[str, float]) -> list[str]:
