@@ -31,7 +31,7 @@ from citeweave.llm.common import cut, read
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 #: Open documents that one task settles.
-BLOCK = 20_000
+BLOCK = 2_000
 
 
 def words(text: Column) -> Column:

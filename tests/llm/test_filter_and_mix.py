@@ -59,7 +59,7 @@ def shares(sizes, weights):
     return out
 
 
-@pytest.mark.parametrize("block", [20_000, 50])
+@pytest.mark.parametrize("block", [2_000, 50])
 def test_mix(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(mixing, "BLOCK", block)
     rng = random.Random(6)
