@@ -35,7 +35,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{O}]+|\s+(?!\S)|\s
 #: A space before other white space or at the end.
 UNEVEN_SPACE = re.compile(r" (?:\s|$)")
 #: Words that a process remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> bytes:

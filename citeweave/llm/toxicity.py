@@ -44,7 +44,7 @@ PLACES = 32
 #: Longer words are read in overlapping pieces.
 PIECE, OVERLAP = 40, 10
 #: Words that a process remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 SPACED = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
 SENTENCE = re.compile(r"[.!?]\s|\n")
 
