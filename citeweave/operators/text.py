@@ -73,7 +73,7 @@ def tfidf(docs: DataFrame, text_col: str, num_features: int = 1000, id_col: str
     return apply_idf(tf, idf, id_col)
 
 
-TRAINING_PARTITIONS = 4
+TRAINING_PARTITIONS = 1
 
 
 def word2vec_embed(docs: DataFrame, text_col: str, size: int = 20, window: int = 5, min_count: int = 0,
@@ -84,16 +84,18 @@ def word2vec_embed(docs: DataFrame, text_col: str, size: int = 20, window: int =
 
     Rows with null text take no part.  Returns ``(vectors, model)`` with
     ``vectors`` as (id, vector array<double>).  ``num_partitions`` sets the
-    training parallelism of MLlib's Word2Vec.  It never follows from the data or
-    the cluster, so the same seed and input give the same model everywhere; raise it
-    for corpora whose training would take too long."""
+    training parallelism of MLlib's Word2Vec and never follows from the data or the
+    cluster.  In one partition the same seed and input give the same model; with more,
+    training is faster but reruns differ, so choose that for corpora that need it."""
     sentences = docs.filter(F.col(text_col).isNotNull()).select(
         id_col, tokens(F.col(text_col)).alias("_words")
     )
+    # training depends on the order of its input, so that is fixed by id
+    ordered = sentences.repartition(num_partitions, id_col).sortWithinPartitions(id_col)
     w2v = Word2Vec(
         vectorSize=size, windowSize=window, minCount=min_count, seed=seed, inputCol="_words",
         outputCol="_vec", numPartitions=num_partitions, maxIter=max_iter,
     )
-    model = w2v.fit(sentences)
+    model = w2v.fit(ordered)
     vectors = model.transform(sentences).select(id_col, vector_to_array("_vec").alias("vector"))
     return vectors, model
