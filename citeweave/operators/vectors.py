@@ -1,10 +1,9 @@
 """Similarities of the two papers of each pair over their vectors.
 
-Sparse vectors are long-form ``(paper_id, field, bucket, weight)`` tables.  For
-a pair table, both endpoints' entries are expanded and aligned per bucket, and
-one aggregate per pair yields dot product, squared norms, squared difference
-and set sizes for every field at once.  The expansion per pair is bounded by
-twice the vector width, and all work is joins and aggregates on the JVM.
+Sparse vectors are long-form ``(paper_id, field, bucket, weight)`` tables.  Norms and
+bucket counts are computed once per paper.  Only the first paper's entries are expanded
+per pair; they meet the second paper's on (paper, field, bucket), so a paper that many
+pairs name second is spread over its buckets.  All work is joins and aggregates on the JVM.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STAT_NAMES = ["dot", "sq1", "sq2", "sqdiff", "shared", "n1", "n2"]
+STAT_NAMES = ["dot", "sq1", "sq2", "shared", "n1", "n2"]
 
 
 def with_field(vectors: DataFrame, field: str, id_col: str = "paper_id") -> DataFrame:
@@ -20,50 +19,49 @@ def with_field(vectors: DataFrame, field: str, id_col: str = "paper_id") -> Data
     return vectors.select(F.col(id_col).alias("paper_id"), F.lit(field).alias("field"), "bucket", "weight")
 
 
-def pair_vector_stats(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
-    """Per (id1, id2), for each field f: f_dot, f_sq1, f_sq2, f_sqdiff (sum of
-    squared differences over the union of buckets), f_shared, f_n1 and f_n2
-    (bucket counts).  Pairs where neither paper has an entry get no row.
+def paper_norms(vectors: DataFrame, fields: list[str], end: int) -> DataFrame:
+    """Per paper, as ``id<end>``: f_sq<end> (squared norm) and f_n<end> (bucket count) of each field f."""
+    aggs = []
+    for f in fields:
+        on = F.col("field") == f
+        aggs += [F.sum(F.when(on, F.col("weight") * F.col("weight"))).alias(f"{f}_sq{end}"), F.count_if(on).alias(f"{f}_n{end}")]
+    return vectors.groupBy(F.col("paper_id").alias(f"id{end}")).agg(*aggs)
 
-    ``pairs`` must hold each (id1, id2) once.  Both expansions are shuffled
-    once by the pair key, and the two aggregates reuse that partitioning."""
-    keys = pairs.select("id1", "id2")
-    v1 = vectors.select(F.col("paper_id").alias("id1"), "field", "bucket", F.col("weight").alias("w1"),
-                        F.lit(None).cast("double").alias("w2"))
-    v2 = vectors.select(F.col("paper_id").alias("id2"), "field", "bucket",
-                        F.lit(None).cast("double").alias("w1"), F.col("weight").alias("w2"))
-    side1 = keys.join(v1, "id1").select("id1", "id2", "field", "bucket", "w1", "w2")
-    side2 = keys.join(v2, "id2").select("id1", "id2", "field", "bucket", "w1", "w2")
-    aligned = (
-        side1.unionByName(side2)
-        .repartition("id1", "id2")
-        .groupBy("id1", "id2", "field", "bucket")
-        .agg(F.sum("w1").alias("w1"), F.sum("w2").alias("w2"))
-    )
-    z1 = F.coalesce(F.col("w1"), F.lit(0.0))
-    z2 = F.coalesce(F.col("w2"), F.lit(0.0))
+
+def pair_dot_products(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
+    """Per (id1, id2), for each field f: f_dot and f_shared (buckets that both papers hold).
+    Pairs without a shared bucket get no row.  ``pairs`` must hold each (id1, id2) once."""
+    v1 = vectors.select(F.col("paper_id").alias("id1"), "field", "bucket", F.col("weight").alias("w1"))
+    v2 = vectors.select(F.col("paper_id").alias("id2"), "field", "bucket", F.col("weight").alias("w2"))
+    met = pairs.select("id1", "id2").join(v1, "id1").join(v2, ["id2", "field", "bucket"])
     aggs = []
     for f in fields:
         on = F.col("field") == f
-        aggs += [
-            F.sum(F.when(on, z1 * z2)).alias(f"{f}_dot"),
-            F.sum(F.when(on, z1 * z1)).alias(f"{f}_sq1"),
-            F.sum(F.when(on, z2 * z2)).alias(f"{f}_sq2"),
-            F.sum(F.when(on, (z1 - z2) * (z1 - z2))).alias(f"{f}_sqdiff"),
-            F.count_if(on & F.col("w1").isNotNull() & F.col("w2").isNotNull()).alias(f"{f}_shared"),
-            F.count_if(on & F.col("w1").isNotNull()).alias(f"{f}_n1"),
-            F.count_if(on & F.col("w2").isNotNull()).alias(f"{f}_n2"),
-        ]
-    return aligned.groupBy("id1", "id2").agg(*aggs)
+        aggs += [F.sum(F.when(on, F.col("w1") * F.col("w2"))).alias(f"{f}_dot"), F.count_if(on).alias(f"{f}_shared")]
+    return met.groupBy("id1", "id2").agg(*aggs)
 
 
 def attach_vector_stats(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
-    """``pairs`` with the statistics of :func:`pair_vector_stats`, zeros where absent."""
-    stats = pair_vector_stats(pairs, vectors, fields)
-    out = pairs.join(stats, ["id1", "id2"], "left")
+    """``pairs`` with f_dot, f_sq1, f_sq2, f_shared, f_n1 and f_n2 of each field f, zeros where absent."""
+    out = pairs.join(pair_dot_products(pairs, vectors, fields), ["id1", "id2"], "left")
+    for end in (1, 2):
+        out = out.join(paper_norms(vectors, fields, end), f"id{end}", "left")
     return out.fillna(0, subset=[f"{f}_{s}" for f in fields for s in STAT_NAMES])
 
 
+def attach_squared_differences(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
+    """``pairs`` with f_sqdiff of each field f: the sum of squared differences over the union
+    of both papers' buckets.  Both papers' entries are aligned per bucket, because norms and
+    dot products would lose the precision of small distances."""
+    keys = pairs.select("id1", "id2")
+    sides = [keys.join(vectors.select(F.col("paper_id").alias(end), "field", "bucket", (F.col("weight") * sign).alias("w")), end)
+             .select("id1", "id2", "field", "bucket", "w") for end, sign in (("id1", 1), ("id2", -1))]
+    gaps = sides[0].unionByName(sides[1]).repartition("id1", "id2").groupBy("id1", "id2", "field", "bucket").agg(F.sum("w").alias("w"))
+    sums = [F.sum(F.when(F.col("field") == f, F.col("w") * F.col("w"))).alias(f"{f}_sqdiff") for f in fields]
+    out = pairs.join(gaps.groupBy("id1", "id2").agg(*sums), ["id1", "id2"], "left")
+    return out.fillna(0, subset=[f"{f}_sqdiff" for f in fields])
+
+
 def dot(f: str) -> Column:
     return F.col(f"{f}_dot").cast("double")
 

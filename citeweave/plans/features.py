@@ -64,8 +64,10 @@ def pair_title_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pair_abstract_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Euclidean distance of abstract TF-IDF vectors (width 1000) per clean pair."""
-    return _one(spark, tables_dir, {"abstract": ("abstract", 1000)},
-                vectors.euclidean("abstract"), "abstract_distance")
+    inp = Inputs(spark, tables_dir)
+    vecs = text_vectors(inp.current, {"abstract": ("abstract", 1000)})
+    return vectors.attach_squared_differences(inp.clean_pairs, vecs, ["abstract"]).select(
+        "id1", "id2", "label", vectors.euclidean("abstract").alias("abstract_distance"))
 
 
 def pair_title_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs over the raw tables read as file streams.
 
 Each ``run_*`` function takes a streaming DataFrame (so callers choose the
-source), writes through ``foreachBatch`` into a :class:`VersionedTable` or
-:class:`BatchFolders`, and returns the final table after the available input
-is processed.  Restarting with the same checkpoint resumes where the last
+source), appends what each batch adds to :class:`BatchFolders` through
+``foreachBatch``, and returns the combined table after the available input is
+processed.  Restarting with the same checkpoint resumes where the last
 committed batch ended.  The ``stream_*`` functions run them over a data folder.
 """
 
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from citeweave import schemas
 from citeweave.sources import cleaning
 from citeweave.sources.tables import read_stream_table, read_table
+from citeweave.streaming.batches import BatchFolders, committed_folders
 from citeweave.streaming.runner import run_available, stream_paths
-from citeweave.streaming.versioned import BatchFolders, VersionedTable, committed_folders
 
 EDGE_KEYS = ["citing_id", "cited_id"]
 
@@ -28,16 +28,13 @@ EDGE_TABLE = T.StructType([
     T.StructField("citing_id", T.LongType()), T.StructField("cited_id", T.LongType()),
     T.StructField("first_listed_at", T.TimestampType()), T.StructField("listings", T.LongType()),
 ])
-EDGE_QUARANTINE = T.StructType(EDGE_TABLE.fields + [T.StructField("reason", T.StringType())])
 IN_DEGREE_TABLE = T.StructType([T.StructField("cited_id", T.LongType()),
                                 T.StructField("citing_papers", T.LongType())])
 FIRST_LISTING = T.StructType([T.StructField("citing_id", T.LongType()), T.StructField("cited_id", T.LongType()),
                               T.StructField("first_listed_at", T.TimestampType())])
-MONTH_TABLE = T.StructType([T.StructField("month", T.TimestampType()), T.StructField("listings", T.LongType()),
-                            T.StructField("new_edges", T.LongType())])
+MONTH_LISTINGS = T.StructType([T.StructField("month", T.TimestampType()), T.StructField("listings", T.LongType())])
 PARSED_EDGES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                              T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
-LINE_QUARANTINE = schemas.EDGE_FILE_LINES
 SCORES = T.StructType([T.StructField("id1", T.LongType()), T.StructField("id2", T.LongType()),
                        T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.IntegerType())])
 
@@ -55,33 +52,23 @@ def utc_month(ts: Column, session_tz: str) -> Column:
 
 # ---------------------------------------------------------------- citation edges
 
-def merge_edges(prev: DataFrame, batch_edges: DataFrame) -> DataFrame:
-    """Combine stored edges with a batch's edges: least first listing, summed listings."""
-    p = prev.select(*EDGE_KEYS, F.col("first_listed_at").alias("_f0"), F.col("listings").alias("_n0"))
-    b = batch_edges.select(*EDGE_KEYS, F.col("first_listed_at").alias("_f1"), F.col("listings").alias("_n1"))
-    return p.join(b, EDGE_KEYS, "full_outer").select(
-        *EDGE_KEYS,
-        F.least("_f0", "_f1").alias("first_listed_at"),
-        (F.coalesce(F.col("_n0"), F.lit(0)) + F.coalesce(F.col("_n1"), F.lit(0))).cast("long").alias("listings"),
-    )
-
-
 def run_citation_edges(citations: DataFrame, papers: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """Merge each batch of citation listings into the clean edge table; self-citations
-    and unknown ids go to the quarantine folder of their batch."""
+    """The clean edge table: least first listing and summed listings of every batch's
+    edges.  Self-citations and unknown ids go to the quarantine folder of their batch."""
     spark = citations.sparkSession
-    table = VersionedTable(spark, posixpath.join(out_root, "edges"))
+    table = BatchFolders(spark, posixpath.join(out_root, "edges"))
     quarantine = BatchFolders(spark, posixpath.join(out_root, "quarantine"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         split = cleaning.clean_citations(batch, papers)
         quarantine.write(batch_id, split.quarantine)
-        table.commit(batch_id, merge_edges(table.previous(batch_id, _empty(spark, EDGE_TABLE)), split.clean))
+        table.write(batch_id, split.clean)
         batch.unpersist()
 
     run_available(citations, merge, checkpoint, "citation_edges")
-    return table.current(_empty(spark, EDGE_TABLE))
+    return table.read(_empty(spark, EDGE_TABLE)).groupBy(*EDGE_KEYS).agg(
+        F.min("first_listed_at").alias("first_listed_at"), F.sum("listings").alias("listings"))
 
 
 def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,15 +83,13 @@ def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_paper_upserts(papers: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Upsert each batch of paper versions by paper_id, the greatest revised_at winning."""
     spark = papers.sparkSession
-    table = VersionedTable(spark, posixpath.join(out_root, "papers"))
+    table = BatchFolders(spark, posixpath.join(out_root, "papers"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.previous(batch_id, _empty(spark, schemas.PAPERS))
-        latest = cleaning.current_papers(batch.select(*cleaning.PAPER_COLUMNS))
-        table.commit(batch_id, cleaning.current_papers(prev.unionByName(latest)))
+        table.write(batch_id, cleaning.current_papers(batch.select(*cleaning.PAPER_COLUMNS)))
 
     run_available(papers, merge, checkpoint, "paper_upserts")
-    return table.current(_empty(spark, schemas.PAPERS))
+    return cleaning.current_papers(table.read(_empty(spark, schemas.PAPERS)))
 
 
 def stream_paper_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,22 +103,16 @@ def stream_paper_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_in_degree(citations: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Distinct citing papers per cited paper.  Spark's streaming deduplication keeps
     the distinct (citing, cited) edges in its state store, so each batch only
-    carries first-seen edges and the sink adds their counts."""
+    carries first-seen edges, and their counts add up."""
     spark = citations.sparkSession
-    table = VersionedTable(spark, posixpath.join(out_root, "in_degree"))
+    table = BatchFolders(spark, posixpath.join(out_root, "in_degree"))
     fresh = citations.filter(F.col("citing_id") != F.col("cited_id")).select(*EDGE_KEYS).dropDuplicates(EDGE_KEYS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("cited_id").agg(F.count(F.lit(1)).alias("_n1"))
-        prev = table.previous(batch_id, _empty(spark, IN_DEGREE_TABLE)).withColumnRenamed("citing_papers", "_n0")
-        merged = prev.join(new, "cited_id", "full_outer").select(
-            "cited_id",
-            (F.coalesce(F.col("_n0"), F.lit(0)) + F.coalesce(F.col("_n1"), F.lit(0))).cast("long")
-            .alias("citing_papers"))
-        table.commit(batch_id, merged)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch_id, batch.groupBy("cited_id").agg(F.count(F.lit(1)).alias("citing_papers")))
 
-    run_available(fresh, merge, checkpoint, "in_degree")
-    return table.current(_empty(spark, IN_DEGREE_TABLE))
+    run_available(fresh, count, checkpoint, "in_degree")
+    return table.read(_empty(spark, IN_DEGREE_TABLE)).groupBy("cited_id").agg(F.sum("citing_papers").alias("citing_papers"))
 
 
 def stream_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,42 +126,25 @@ def stream_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_monthly_citations(citations: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
     """Per UTC month: listings, and edges whose first listing falls in the month.
 
-    The first listing of every edge is kept as state; a late row that moves an
-    edge's first listing to an earlier month moves its count there."""
+    Each batch adds its listings per month and its edges' first listings; the least one
+    over all batches counts, so a late row moves its edge to the earlier month."""
     spark = citations.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    first = VersionedTable(spark, posixpath.join(out_root, "first_listing"))
-    months = VersionedTable(spark, posixpath.join(out_root, "months"))
+    first = BatchFolders(spark, posixpath.join(out_root, "first_listing"))
+    months = BatchFolders(spark, posixpath.join(out_root, "months"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        listings = batch.groupBy(utc_month(F.col("listed_at"), tz).alias("month")).agg(
-            F.count(F.lit(1)).alias("_l"))
-        batch_first = batch.groupBy(*EDGE_KEYS).agg(F.min("listed_at").alias("_bf"))
-        prev_first = first.previous(batch_id, _empty(spark, FIRST_LISTING))
-        j = batch_first.join(prev_first.withColumnRenamed("first_listed_at", "_of"), EDGE_KEYS, "left")
-        j = j.withColumn("_nf", F.least("_bf", "_of"))
-        old_m, new_m = utc_month(F.col("_of"), tz), utc_month(F.col("_nf"), tz)
-        moved = j.filter(F.col("_of").isNull() | (old_m != new_m))
-        deltas = moved.select(new_m.alias("month"), F.lit(1).alias("_d")).unionByName(
-            moved.filter(F.col("_of").isNotNull()).select(old_m.alias("month"), F.lit(-1).alias("_d"))
-        ).groupBy("month").agg(F.sum("_d").alias("_d"))
-        updated = prev_first.join(batch_first.select(*EDGE_KEYS), EDGE_KEYS, "left_anti").unionByName(
-            j.select(*EDGE_KEYS, F.col("_nf").alias("first_listed_at")))
-        prev_months = months.previous(batch_id, _empty(spark, MONTH_TABLE))
-        merged = prev_months.join(listings, "month", "full_outer").join(deltas, "month", "full_outer").select(
-            "month",
-            (F.coalesce(F.col("listings"), F.lit(0)) + F.coalesce(F.col("_l"), F.lit(0))).cast("long")
-            .alias("listings"),
-            (F.coalesce(F.col("new_edges"), F.lit(0)) + F.coalesce(F.col("_d"), F.lit(0))).cast("long")
-            .alias("new_edges"),
-        )
-        first.commit(batch_id, updated)
-        months.commit(batch_id, merged)
+        months.write(batch_id, batch.groupBy(utc_month(F.col("listed_at"), tz).alias("month")).agg(
+            F.count(F.lit(1)).alias("listings")))
+        first.write(batch_id, batch.groupBy(*EDGE_KEYS).agg(F.min("listed_at").alias("first_listed_at")))
         batch.unpersist()
 
-    run_available(citations, merge, checkpoint, "monthly_citations")
-    return months.current(_empty(spark, MONTH_TABLE))
+    run_available(citations, add, checkpoint, "monthly_citations")
+    edges = first.read(_empty(spark, FIRST_LISTING)).groupBy(*EDGE_KEYS).agg(F.min("first_listed_at").alias("at"))
+    new = edges.select(utc_month(F.col("at"), tz).alias("month"), F.lit(0).alias("listings"), F.lit(1).alias("new_edges"))
+    counts = months.read(_empty(spark, MONTH_LISTINGS)).withColumn("new_edges", F.lit(0)).unionByName(new)
+    return counts.groupBy("month").agg(F.sum("listings").alias("listings"), F.sum("new_edges").alias("new_edges"))
 
 
 def stream_monthly_citations(spark: SparkSession, tables_dir: str) -> DataFrame:

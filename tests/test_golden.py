@@ -73,7 +73,7 @@ def test_vector_similarities(spark):
     vec = spark.createDataFrame([(1, "v", 0, 1.0), (1, "v", 1, 2.0), (2, "v", 0, 3.0), (2, "v", 1, 4.0),
                                  (3, "v", 5, 1.0)], "paper_id bigint, field string, bucket int, weight double")
     pairs = spark.createDataFrame([(1, 2), (1, 4), (4, 5)], "id1 bigint, id2 bigint")
-    out = vectors.attach_vector_stats(pairs, vec, ["v"]).select(
+    out = vectors.attach_squared_differences(vectors.attach_vector_stats(pairs, vec, ["v"]), vec, ["v"]).select(
         "id1", "id2", vectors.dot("v").alias("dot"), vectors.cosine_squared_norms("v").alias("c2"),
         vectors.cosine("v").alias("c"), vectors.euclidean("v").alias("e"), vectors.jaccard_distance("v").alias("j"))
     got = {(r.id1, r.id2): r for r in out.collect()}
