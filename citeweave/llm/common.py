@@ -22,6 +22,11 @@ def texts(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
+def own_key(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
+    """A document's id, or for one without an id a hash of its text, so that such rows spread over all tasks."""
+    return F.coalesce(F.col(doc_id).cast("bigint"), F.xxhash64(text))
+
+
 def partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, which its user sets by data size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

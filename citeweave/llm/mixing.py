@@ -14,7 +14,9 @@ of document ids, so reruns agree.
 
 A null text has no words and a null source is a source of its own.  Documents without
 words add none, so only their number is drawn.  If no text has words, all targets are
-zero and nothing is taken.  An empty table gives an empty mix.
+zero and nothing is taken.  Rows of one source that share an id, or that have no id and
+the same text, are one document: they are taken equally often.  An empty table gives an
+empty mix.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeweave.llm.common import cut, read
+from citeweave.llm.common import cut, own_key, read
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
@@ -90,23 +92,23 @@ def settle(chance: np.ndarray, size: np.ndarray, draws: np.ndarray, land: bool)
 
 def _settler(land: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["draw", "doc_id"], ignore_index=True)
+        rows = rows.sort_values(["draw", "key"], ignore_index=True)
         rows["chance"] = settle(rows["chance"].to_numpy(), rows["size"].to_numpy(), rows["draw"].to_numpy(), land)
-        return rows[["doc_id", "source", "size", "chance"]]
+        return rows[["key", "source", "size", "chance"]]
 
     return run
 
 
 def draw(open_: DataFrame, seed: int) -> DataFrame:
-    """``doc_id, chance`` of 0 or 1 for rows of ``doc_id, source, size, chance``."""
+    """``key, source, size, chance``, with every chance moved to 0 or 1."""
     settled = None
     while True:
         counts = open_.groupBy("source").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
         most = counts.agg(F.max("blocks")).first()[0] or 1
-        blocked = open_.join(counts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
+        blocked = open_.join(counts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).withColumn("block", F.pmod(F.xxhash64("key", F.lit(seed)), F.col("blocks")))
 
-        number = F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(1 << 40)) / float(1 << 40)
-        done = blocked.select("doc_id", "source", "size", "chance", "block", number.alias("draw")).groupBy("source", "block").applyInPandas(_settler(most == 1), "doc_id bigint, source string, size bigint, chance double")
+        number = F.pmod(F.xxhash64("key", F.lit(seed + 1)), F.lit(1 << 40)) / float(1 << 40)
+        done = blocked.select("key", "source", "size", "chance", "block", number.alias("draw")).groupBy("source", "block").applyInPandas(_settler(most == 1), "key bigint, source string, size bigint, chance double")
         if most == 1:
             return done if settled is None else settled.unionByName(done)
         done = cut(done)
@@ -115,16 +117,37 @@ def draw(open_: DataFrame, seed: int) -> DataFrame:
         open_, seed = done.filter(~closed), seed + 2
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
-    """``doc_id, size, source_size, target, copies`` for every document."""
-    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("source").cast("string").alias("source"), words(F.col("text")).alias("size"))
-    sized = cut(sized)
+def sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id, key, source, size`` of every row."""
+    source = F.col("source").cast("string").alias("source")
+    return cut(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), own_key().alias("key"), source, words(F.col("text")).alias("size")))
+
+
+def plan(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
+    """``key, source, source_size, target, copies``: how many times the mix takes each document."""
     aims = targets(sized, weights).withColumnRenamed("source", "s")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    planned = sized.join(F.broadcast(aims), F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumn("copies", copies)
-    fraction = planned.withColumn("chance", F.col("copies") - F.floor("copies"))
-    taken = draw(fraction.select("doc_id", "source", "size", "chance"), seed).select("doc_id", F.col("chance").cast("int").alias("more"))
-    return planned.join(taken, "doc_id").select("doc_id", "size", "source_size", "target", (F.floor("copies") + F.col("more")).cast("int").alias("copies"))
+    documents = sized.groupBy("key", "source").agg(F.sum("size").alias("size"))
+    planned = documents.join(F.broadcast(aims), F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", copies)
+    drawn = draw(planned.select("key", "source", "size", (F.col("copies") - F.floor("copies")).alias("chance")), seed)
+    whole = F.floor("copies") + F.col("chance")
+    return drawn.join(F.broadcast(aims), F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", copies).select(
+        "key", "source", "source_size", "target", whole.cast("int").alias("copies"))
+
+
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
+    """``doc_id, size, source_size, target, copies`` for every row."""
+    sized = sizes(docs)
+    planned = plan(sized, weights, seed).withColumnsRenamed({"key": "k", "source": "s"})
+    return sized.join(planned, (F.col("key") == F.col("k")) & F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "size", "source_size", "target", "copies")
+
+
+def take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int = 11) -> DataFrame:
+    """The mix itself: every row as many times as it is taken, with all its columns."""
+    taken = plan(sizes(docs), weights, seed).filter("copies > 0").select(F.col("key").alias("k"), F.col("source").alias("s"), F.sequence(F.lit(1), "copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), own_key().alias("key"), F.col("source").cast("string").alias("source"))
+    copied = rows.join(taken, (F.col("key") == F.col("k")) & F.col("source").eqNullSafe(F.col("s"))).select("row", F.explode("copies"))
+    return copied.select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
