@@ -12,8 +12,8 @@ spreads over many tasks; each slot scores its vectors exactly for the queries
 that visit it.  "Nearest" is the largest inner product; one more component makes
 it a distance, see ``mtree``.
 
-Vectors that are null, zero, or hold null or non-finite components take no part.
-Repeated vectors are ordinary rows.  An empty table gives an empty result.
+Vectors that are null, zero, without an id, or hold null or non-finite components take no
+part.  Repeated vectors are ordinary rows, but an id is asked for only once.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.common import partitions, read
-from citeweave.llm.vectors import FOUND, best, finite_vectors, found_table, inner_products, matrix, merge_found
+from citeweave.llm.vectors import FOUND, best, finite_vectors, found_table, inner_products, matrix, merge_found, one_of_each
 
 SAMPLE = 8_000
 FAN = 8
@@ -163,7 +163,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             taken = batch.take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(slot, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], names=["vec_id", "v", "slot", "leaves"])
 
-    asked = queries.select("vec_id", "v").mapInArrow(ask, "vec_id bigint, v array<double>, slot int, leaves array<int>")
+    asked = one_of_each(queries).mapInArrow(ask, "vec_id bigint, v array<double>, slot int, leaves array<int>")
 
     def score(data: pa.Table, asks: pa.Table) -> pa.Table:
         if not data.num_rows or not asks.num_rows:

@@ -9,7 +9,8 @@ costs a shard one question per bucket, and lines are never joined to lines.
 
 A null or empty text is one empty line, which stays.  Lines whose key is shorter
 than ``MIN_CHARS`` stay.  A line repeated within one document counts once, and all
-its copies go or stay together.  Documents that share an id are one holder.
+its copies go or stay together.  Documents that share an id are one holder.  A document
+without an id is no holder and keeps all its lines.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.common import LOWER, UPPER, bucket, cut, partitions, read, texts
+from citeweave.llm.common import LOWER, UPPER, bucket, cut, own_key, partitions, read, texts
 from citeweave.llm.hashing import mix
 
 MIN_CHARS, MIN_DOCS = 20, 3
@@ -136,8 +137,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     ``rest`` holds the other columns of the input."""
     n = 2 * partitions(docs.sparkSession)
     rest = F.struct(*[F.col(c) for c in docs.columns if c != "text"])
-    spread = texts(docs, rest.alias("rest")).withColumn("bucket", bucket("doc_id", n))
-    docs = texts(docs)
+    spread = texts(docs, rest.alias("rest")).withColumn("bucket", bucket(own_key(), n))
+    docs = texts(docs).filter("doc_id is not null")
     held = docs.mapInArrow(_held, "doc_id bigint, high bigint, low bigint").withColumn("bucket", bucket("doc_id", n))
     held = cut(held.groupBy("bucket", "high", "low").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("latest")))
     repeated = probe(build_index(held, n), held, n)
@@ -149,7 +150,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True):
             raw = text.encode("utf-8")
             split, own = raw.split(b"\n"), line_keys(raw)
-            stay = [line for line, key in zip(split, own, strict=True) if latest.get(key, doc) == doc]
+            stay = [line for line, key in zip(split, own, strict=True) if doc is None or latest.get(key, doc) == doc]
             kept.append(b"\n".join(stay).decode("utf-8"))
             n_lines.append(len(split))
             n_dropped.append(len(split) - len(stay))

@@ -9,9 +9,9 @@ entry that the triangle inequality rules out from the stored distances alone.
 Queries are dealt into blocks too, and each pair of blocks is one independent group,
 so no task holds more than two blocks whatever the table's size.
 
-Vectors that are null or hold null or non-finite components take no part; an empty
+Vectors that are null, without an id, or hold null or non-finite components take no part; an empty
 vector counts as zeros, as do missing components of a shorter one.  Repeated vectors
-are ordinary rows, told apart by id.  An empty table gives an empty result.
+are ordinary rows, told apart by id, but an id is asked for only once.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.llm.common import bucket, read
-from citeweave.llm.vectors import FOUND, best, finite_vectors, found_table, matrix, merge_found
+from citeweave.llm.vectors import FOUND, best, finite_vectors, found_table, matrix, merge_found, one_of_each
 
 PAGE = 512
 BLOCK_ROWS = 12_000
@@ -97,6 +97,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, score: str = "do
 
     Both inputs hold ``vec_id, v``.  Scores are exact for whole numbers below 2^53."""
     width, longest, n = vectors.agg(F.max(F.size("v")), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)), F.count("*")).first()
+    queries = one_of_each(queries)
     n_queries = queries.count()
     width, longest, scale = width or 1, longest or 0.0, 1.0 + (longest or 0.0) ** 0.5
     blocks, query_blocks = -(-n // BLOCK_ROWS) or 1, -(-n_queries // BLOCK_QUERIES) or 1

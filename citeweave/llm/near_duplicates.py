@@ -17,7 +17,8 @@ Keys travel as packed arrays, and each task first settles equal sets among its o
 documents, so a text found everywhere reaches a shard once from each task.
 
 Null and empty texts have no shingles and are linked with nothing; a text of fewer than
-five words is one shingle.  Documents that share an id count as linked.
+five words is one shingle.  Rows that share an id are one document, and stay or go
+together.  A document without an id is compared with none and is in no group.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def classes(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text.as_py().encode("utf-8")) for text in batch.column(1)]
-            marks = [int(mix(own).sum(dtype="u8") ^ mix(own + np.uint64(7)).sum(dtype="u8") << np.uint64(1)) - (1 << 63) if len(own) else None for own in sets]
+            marks = [int(mix(own).sum(dtype="u8") ^ mix(own + np.uint64(7)).sum(dtype="u8") << np.uint64(1)) - (1 << 63) if len(own) and doc.is_valid else None for doc, own in zip(batch.column(0), sets, strict=True)]
             spare = [[s for _, _, s in keys_of(own)] for own in sets]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(marks, pa.int64()), pa.array(spare, pa.list_(pa.int32()))], names=["doc_id", "n_shingles", "mark", "spare"])
 
@@ -183,9 +184,9 @@ def candidates(docs: DataFrame, known: DataFrame) -> DataFrame:
         order = np.lexsort((firsts, -(marks >> 3).astype("i8"), marks >> 1 & 3, ids))
         ids, firsts, marks = ids[order], firsts[order], marks[order]
         spare = dict(zip(table["doc_id"].to_pylist(), table["spare"].to_pylist(), strict=True))
-        starts = np.flatnonzero(np.diff(ids * 4 + (marks >> 1 & 3), prepend=-1)) if len(ids) else []
+        ends = [*np.flatnonzero(np.diff(ids * 4 + (marks >> 1 & 3), prepend=-1)), len(ids)]
         edges = set()
-        for a, b in zip(starts, [*starts[1:], len(ids)], strict=True):
+        for a, b in zip(ends, ends[1:], strict=False):
             doc = int(ids[a])
             # a key found in more documents is ignored before one found in fewer
             ignored = np.searchsorted(np.cumsum((marks[a:b] & 1) + 1), spare[doc][marks[a] >> 1 & 3], side="right")
@@ -270,11 +271,12 @@ def links(docs: DataFrame, families: DataFrame) -> DataFrame:
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: each document's group, named by its smallest id."""
     docs = texts(docs)
-    known = cut(classes(docs))
+    every = cut(classes(docs))
+    docs, known = (df.filter("doc_id is not null") for df in (docs, every))
     first = lambda name: known.select(F.col("doc_id").alias(name), F.col("first").alias(f"first_{name}")).distinct()
     near = candidates(docs, known).join(first("a"), "a").join(first("b"), "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     groups = components(links(docs, components(near)))
-    return known.join(groups, F.col("first") == F.col("a"), "left").select("doc_id", "n_shingles", F.coalesce("b", "first").alias("component_id"))
+    return every.join(groups, F.col("first") == F.col("a"), "left").select("doc_id", "n_shingles", F.coalesce("b", "first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ its own documents, so a passage found everywhere reaches its shard once from eac
 task.  Two different windows share a hash with a chance of about one in 10^19.
 
 Null texts have no words.  Documents shorter than a window lose nothing.  Rows that
-share an id count as one document, so they don't remove each other's words.
+share an id count as one document, so they don't remove each other's words.  A document
+without an id is never the earlier one and loses nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.common import partitions, read, texts
+from citeweave.llm.common import own_key, partitions, read, texts
 from citeweave.llm.hashing import window_hashes, word_hashes
 
 WIDTH = 13
@@ -151,7 +152,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
         for doc, text in zip(table["doc_id"].to_pylist(), table["text"].to_pylist(), strict=True):
             raw = text.encode("utf-8")
             words = raw.split()
-            a, b = np.searchsorted(owner, [doc, doc + 1])
+            a, b = (0, 0) if doc is None else np.searchsorted(owner, [doc, doc + 1])
             runs = intervals(np.isin(window_hashes(word_hashes(raw), WIDTH), hashes[a:b])) if a < b else []
             n_words.append(len(words))
             if len(runs):
@@ -163,7 +164,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
             removed.append([{"first": int(x), "end": int(y)} for x, y in runs])
         return pa.table({"doc_id": table["doc_id"], "kept": pa.array(kept, pa.string()), "n_words": pa.array(n_words, pa.int64()), "removed": pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])))})
 
-    return docs.withColumn("bucket", F.pmod("doc_id", F.lit(n)).cast("int")).groupBy("bucket").cogroup(repeated_windows(docs, n).groupBy("bucket")).applyInArrow(
+    return docs.withColumn("bucket", F.pmod(own_key(), F.lit(n)).cast("int")).groupBy("bucket").cogroup(repeated_windows(docs.filter("doc_id is not null"), n).groupBy("bucket")).applyInArrow(
         rewrite, "doc_id bigint, kept string, n_words bigint, removed array<struct<first: bigint, end: bigint>>")
 
 

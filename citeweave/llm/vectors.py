@@ -11,10 +11,15 @@ FOUND = "query_id bigint, found array<struct<cost: double, vec_id: bigint>>"
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
-    """``vec_id, v``: vectors without null or non-finite components, as doubles."""
+    """``vec_id, v``: vectors that have an id and no null or non-finite components, as doubles."""
     v = F.col("embedding").cast("array<double>")
     bad = F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), v.alias("v")).filter(v.isNotNull() & ~bad)
+    return vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), v.alias("v")).filter(F.col("vec_id").isNotNull() & v.isNotNull() & ~bad)
+
+
+def one_of_each(queries: DataFrame) -> DataFrame:
+    """Queries with each id once; of several vectors with one id the smallest is asked for."""
+    return queries.groupBy("vec_id").agg(F.min("v").alias("v"))
 
 
 def matrix(column: pa.ChunkedArray | pa.ListArray, width: int) -> np.ndarray:
