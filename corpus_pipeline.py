@@ -34,8 +34,7 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A document is there as many times as the mix takes it."""
-    copies = mixing.mix(docs).filter("copies > 0").select("doc_id", F.expr("sequence(1, copies)").alias("taken"))
-    return docs.join(copies, "doc_id").withColumn("taken", F.explode("taken")).select(docs.columns)
+    return mixing.take(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
