@@ -5,7 +5,8 @@ their ids) and every vector is filed in its leaf.  A query walks the tree best b
 first: a priority queue holds the branches it has passed by, nearest centre first,
 and yields leaves in the order worth visiting.  How many leaves to visit is
 calibrated: queries of the sample widen their visits until they find the wanted
-share of their true neighbours, known by brute force over the sample.
+share of their true neighbours, known by brute force over the sample.  A query whose
+leaves hold fewer rows than it asks for goes on until they hold enough.
 
 Leaves are cut into slots of about equal size, so a leaf of many equal vectors
 spreads over many tasks; each slot scores its vectors exactly for the queries
@@ -19,6 +20,7 @@ part.  Repeated vectors are ordinary rows, but an id is asked for only once.  An
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +52,8 @@ class KMeansTree:
             sizes = np.bincount(home, minlength=len(centres))
             sums = np.stack([points[home == i].sum(axis=0) for i in range(len(centres))])
             centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-        home = self._home(points, centres)
+        used, home = np.unique(self._home(points, centres), return_inverse=True)
+        centres = centres[used]  # equal points leave some centres without any
         children: list = []
         for i in range(len(centres)):
             own = points[home == i]
@@ -78,21 +81,19 @@ class KMeansTree:
                     open_.append((child, own[home == i]))
         return leaf
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first leaves in best-bin-first order."""
+    def visits(self, query: np.ndarray) -> Iterator[int]:
+        """All leaves in best-bin-first order."""
         queue: list[tuple[float, int, object]] = [(0.0, 0, self.root)]
-        leaves: list[int] = []
         pushed = 0
-        while queue and len(leaves) < most:
+        while queue:
             _, _, node = heapq.heappop(queue)
             if isinstance(node, int):
-                leaves.append(node)
+                yield node
                 continue
             centres, children = node
             for far, child in zip(((centres - query) ** 2).sum(axis=1).tolist(), children, strict=True):
                 pushed += 1
                 heapq.heappush(queue, (far, pushed, child))
-        return leaves
 
 
 def lifted(v: np.ndarray, longest: float) -> np.ndarray:
@@ -107,7 +108,7 @@ def calibrate(tree: KMeansTree, v: np.ndarray, longest: float, k: int) -> int:
         scores = v @ v[i]
         scores[i] = -np.inf
         place = np.empty(tree.leaves)
-        place[tree.visits(_direction(v[i], longest), tree.leaves)] = np.arange(1, tree.leaves + 1)
+        place[list(tree.visits(_direction(v[i], longest)))] = np.arange(1, tree.leaves + 1)
         needed.append(place[leaf[np.argsort(-scores)[: min(k, len(v) - 1)]]])
     every = np.sort(np.concatenate([np.ones(1), *needed]))
     return int(every[min(len(every) - 1, int(np.ceil(RECALL * len(every))))])
@@ -152,18 +153,24 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     def ask(batches):
         for batch in batches:
             rows, slot, leaves = [], [], []
-            for i, query in enumerate(matrix(batch.column(1), width)):
+            for i, (query, own) in enumerate(zip(matrix(batch.column(1), width), batch.column(2).to_pylist(), strict=True)):
                 by_slot: dict[int, list[int]] = {}
-                for leaf in shared.value.visits(_direction(query, longest), most):
+                held = 0
+                for visited, leaf in enumerate(shared.value.visits(_direction(query, longest))):
+                    if visited >= most and held >= k + own:
+                        break
+                    held += sizes.get(leaf, 0)
                     for s in range(slots[leaf]):
                         by_slot.setdefault(first[leaf] + s, []).append(leaf)
                 rows += [i] * len(by_slot)
                 slot += by_slot
                 leaves += by_slot.values()
             taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(slot, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], names=["vec_id", "v", "slot", "leaves"])
+            yield pa.RecordBatch.from_arrays([*taken.columns[:2], pa.array(slot, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))], names=["vec_id", "v", "slot", "leaves"])
 
-    asked = one_of_each(queries).mapInArrow(ask, "vec_id bigint, v array<double>, slot int, leaves array<int>")
+    own = vectors.groupBy("vec_id").agg(F.count("*").alias("own"))  # rows that a query's list leaves out
+    counted = one_of_each(queries).join(own, "vec_id", "left").select("vec_id", "v", F.coalesce("own", F.lit(0)).alias("own"))
+    asked = counted.mapInArrow(ask, "vec_id bigint, v array<double>, slot int, leaves array<int>")
 
     def score(data: pa.Table, asks: pa.Table) -> pa.Table:
         if not data.num_rows or not asks.num_rows:

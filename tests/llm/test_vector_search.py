@@ -57,3 +57,13 @@ def test_few_and_no_rows(spark, tmp_path):
     for search in (mtree.integer_neighbours, kmeans_tree.approximate_neighbours):
         assert {q: [i for _, i in x] for q, x in by_query(search(spark, few)).items()} == {0: [1, 20], 20: [0, 1]}
         assert search(spark, none).collect() == []
+
+
+@pytest.mark.parametrize("rare", [range(990, 1000), [999], [999] * 30])
+def test_rare_vectors_among_copies_get_whole_lists(spark, rare):
+    rows = [(i, [1.0, 0.0]) for i in range(990)] + [(i, [0.0, 1.0]) for i in rare]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    got = by_query(kmeans_tree.search(vectors, vectors.filter("vec_id in (0, 999)")))
+    near = [-1.0] * (len(set(rare)) - 1)
+    assert [s for s, _ in got[999]] == near + [0.0] * (20 - len(near))
+    assert [s for s, _ in got[0]] == [-1.0] * 20
