@@ -24,7 +24,7 @@ from citeweave.llm.common import LOWER, UPPER, cut, read
 #: Host and path of each rule; a rule also holds for the host's subdomains.
 ALLOWED = ("org/", "com/fr/")
 BLOCKED = ("example.org/es/", "example.org/en/1", "com/de/")
-#: Advertising and gambling hosts, blocked where no rule fits.
+#: Blocked where no rule fits, unless the caller of ``judge`` has a list of its own.
 BLOCKED_HOSTS = ("ads-track.example.com", "casino-win.example.net")
 HASHES = 3
 
@@ -58,7 +58,7 @@ class Cascade:
 
 def build_cascade(listed: DataFrame, universe: DataFrame) -> Cascade:
     """A cascade for ``listed`` keys among those of ``universe``; both have a column ``key``."""
-    members, others, filters = listed.select("key").distinct(), universe.select("key").distinct().join(F.broadcast(listed.select("key").distinct()), "key", "left_anti"), []
+    members, others, filters = listed.select("key").distinct(), universe.select("key").distinct().join(listed.select("key").distinct(), "key", "left_anti"), []
     count = members.count()
     while count:
         level = len(filters)
@@ -94,8 +94,12 @@ def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
     return F.reverse(F.array_sort(F.transform(keys, lambda k: F.struct(F.length(k).alias("size"), k.alias("key")))))
 
 
-def judge(pages: DataFrame, allowed: tuple[str, ...], blocked: tuple[str, ...], hosts: tuple[str, ...]) -> DataFrame:
-    """``page_id, host, path, rule, verdict``; a page that no rule fits is blocked if its host or a parent domain is listed."""
+def judge(pages: DataFrame, allowed: tuple[str, ...], blocked: tuple[str, ...], hosts: DataFrame | tuple[str, ...] = BLOCKED_HOSTS) -> DataFrame:
+    """``page_id, host, path, rule, verdict``; a page that no rule fits is blocked if its host or a parent domain is listed.
+
+    ``hosts`` is the block list: lower-case host names, as a table of any size with a column ``key`` or as a tuple.  The two
+    built-in hosts are only a default, no list to filter a crawl with.  Of a large list, only hosts that the pages have
+    take up room in the filters."""
     spark = pages.sparkSession
     table = lambda keys: spark.createDataFrame([(k,) for k in keys], "key string")
     lengths = sorted({len(r) - r.index("/") for r in (*allowed, *blocked)}, reverse=True)
@@ -105,7 +109,9 @@ def judge(pages: DataFrame, allowed: tuple[str, ...], blocked: tuple[str, ...],
     asked = pages.select(F.explode(keys).alias("key"))
     rules = build_cascade(table((*allowed, *blocked)), asked)
     blocks = build_cascade(table(blocked), table((*allowed, *blocked)))
-    listed = build_cascade(table(hosts), pages.select("host").distinct().select(F.explode(suffixes(F.col("host"))).alias("key")))
+    domains = cut(pages.select("host").distinct().select(F.explode(suffixes(F.col("host"))).alias("key")).distinct())
+    hosts = hosts if isinstance(hosts, DataFrame) else table(hosts)
+    listed = build_cascade(cut(hosts.select("key").distinct().join(domains, "key", "left_semi")), domains)
     judged = pages.withColumn("rule", F.get(F.filter(keys, rules.lists), F.lit(0)))
     verdict = F.when(F.col("rule").isNotNull(), blocks.lists(F.col("rule"))).otherwise(F.exists(suffixes(F.col("host")), listed.lists))
     return judged.withColumn("verdict", F.when(verdict, "block").otherwise("allow"))

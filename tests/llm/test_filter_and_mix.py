@@ -41,6 +41,13 @@ def test_cascade_is_exact_for_its_universe(spark):
     assert every.filter(cascade.lists(every.key) != (every.key % 50 == 0)).count() == 0
 
 
+def test_block_list_as_a_table(spark):
+    pages = spark.range(2_000).selectExpr("id page_id", "concat('http://www.h', id, '.net/') url")
+    hosts = spark.range(0, 100_000, 3).selectExpr("concat('h', id, '.net') key").union(spark.createDataFrame([(None,)], "key string"))
+    got = url_filter.judge(pages, url_filter.ALLOWED, url_filter.BLOCKED, hosts).collect()
+    assert len(got) == 2_000 and all(r.verdict == ("allow" if r.page_id % 3 else "block") for r in got)
+
+
 def test_no_pages(spark):
     none = spark.createDataFrame([], "page_id long, url string")
     assert url_filter.judge(none, url_filter.ALLOWED, url_filter.BLOCKED, ()).collect() == []
