@@ -54,6 +54,10 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
+def pieces(word: str) -> list[str]:
+    return [word] if len(word) <= PIECE else [word[i : i + PIECE] for i in range(0, len(word) - OVERLAP, PIECE - OVERLAP)]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, subsequence and weight of everything that the words hold; each word's weights have unit length."""
     letters = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "u4")
@@ -85,13 +89,13 @@ class StringKernelMachine:
         self.table, self.shift = np.zeros(PLACES**ORDER, "f4"), -1.0
 
     def score(self, words: list[str]) -> np.ndarray:
-        cut = [[w] if len(w) <= PIECE else [w[i : i + PIECE] for i in range(0, len(w) - OVERLAP, PIECE - OVERLAP)] for w in words]
-        pieces = [p for c in cut for p in c]
+        cut = [pieces(w) for w in words]
+        every = [p for c in cut for p in c]
         scores = []
-        for i in range(0, len(pieces), 20_000):
-            word, key, weight = subsequences(pieces[i : i + 20_000])
-            scores.append(np.bincount(word, weight * self.table[key], len(pieces[i : i + 20_000])))
-        if not pieces:
+        for i in range(0, len(every), 20_000):
+            word, key, weight = subsequences(every[i : i + 20_000])
+            scores.append(np.bincount(word, weight * self.table[key], len(every[i : i + 20_000])))
+        if not every:
             return np.zeros(0)
         return np.maximum.reduceat(np.concatenate(scores), np.cumsum([0, *map(len, cut[:-1])])) + self.shift
 
@@ -128,20 +132,20 @@ def telling(sentences: list[list[str]], worth: dict[str, float]) -> list[str]:
 
 
 def train(sample: list[str], toxic: np.ndarray) -> StringKernelMachine:
-    """Learn from sentences, each standing for its most telling word.
+    """Learn from sentences, each standing for its most telling word, or piece of a long word.
 
     At first a word tells as much as its best run of characters, by how much more often
     toxic documents hold it than others; then the machine itself chooses."""
     machine = StringKernelMachine()
-    documents = [[[w for w in split_words(s) if len(w) >= ORDER] for s in SENTENCE.split(text)] for text in sample]
+    documents = [[[p for w in split_words(s) if len(w) >= ORDER for p in pieces(w)] for s in SENTENCE.split(text)] for text in sample]
     grams = lambda w: {w[i : i + ORDER] for i in range(len(w) - ORDER + 1)}
     held: tuple[Counter, Counter] = Counter(), Counter()
     for document, mark in zip(documents, toxic, strict=True):
-        held[mark].update({g for s in document for w in s for g in grams(w[:PIECE])})
+        held[mark].update({g for s in document for w in s for g in grams(w)})
     total = np.bincount(toxic, minlength=2) + 1
     odds = {g: n / total[1] * np.log((n + 0.5) / total[1] / ((held[0][g] + 0.5) / total[0])) for g, n in held[1].items()}
     vocabulary = sorted({w for d in documents for s in d for w in s})
-    worth = {w: max(odds.get(g, 0.0) for g in grams(w[:PIECE])) for w in vocabulary}
+    worth = {w: max(odds.get(g, 0.0) for g in grams(w)) for w in vocabulary}
     for _ in range(ROUNDS):
         # a toxic document is sure to hold an insult only in its worst sentence
         worst = [max(telling(d, worth), key=worth.__getitem__, default=None) for d, mark in zip(documents, toxic, strict=True) if mark]
@@ -153,7 +157,7 @@ def train(sample: list[str], toxic: np.ndarray) -> StringKernelMachine:
             return machine
         words = [w for w, _ in insults.most_common(4000)] + [w for w, _ in clean.most_common(8000)]
         landmarks = [w for c in (insults, clean) for w, _ in c.most_common(LANDMARKS // 2)]
-        machine.fit([w[:PIECE] for w in words], np.arange(len(words)) < min(4000, len(insults)), [w[:PIECE] for w in landmarks])
+        machine.fit(words, np.arange(len(words)) < min(4000, len(insults)), landmarks)
         worth = dict(zip(vocabulary, machine.score(vocabulary).tolist(), strict=True))
     return machine
 

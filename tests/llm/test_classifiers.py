@@ -59,3 +59,13 @@ def test_marginals_equal_all_labellings():
             p = np.exp(chain @ bits + sum(links[a, b] for a, b in zip(bits, bits[1:])))
             total, each = total + p, each + p * np.array(bits)
         assert own == pytest.approx(each / total)
+
+
+def test_insults_inside_long_unspaced_text():
+    """The labelled texts and their insult are invented for the test."""
+    rng = random.Random(4)
+    run = lambda n: "".join(rng.choice(["ka", "lo", "mi", "ren", "tu", "sa", "vor"]) for _ in range(n))
+    toxic = np.arange(400) % 2
+    machine = toxicity.train([run(40) + ("grobnik" if t else "") + run(20) for t in toxic], toxic)
+    assert machine.score(["grobnik", run(40) + "grobnik" + run(20)]).min() > 0
+    assert np.mean(machine.score([run(60) for _ in range(200)]) < 0) > 0.95
