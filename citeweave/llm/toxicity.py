@@ -1,8 +1,8 @@
 """Toxicity of documents by a string-kernel support vector machine.
 
-Two words are alike as far as they share subsequences of ``ORDER`` characters; a
-subsequence counts less the wider it is spread, so an insult still matches when
-characters are inserted into it or left out.  The kernel is approximated by Nystroem
+Two words are alike as far as they share subsequences of ``ORDER`` characters, or one
+less, which count less; a subsequence also counts less the wider it is spread, so an insult
+still matches when characters are inserted into it or left out.  The kernel is approximated by Nystroem
 features: the likeness to a bounded set of landmark words, whitened by the landmarks'
 own kernel.  A linear support vector machine on these features is trained on labelled
 sentences, each of which stands for its most telling word.
@@ -24,7 +24,7 @@ from collections import Counter
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import nlargest
-from itertools import combinations
+from itertools import chain, combinations
 from uuid import uuid4
 
 import numpy as np
@@ -38,6 +38,8 @@ from citeweave.llm.labels import fit_logistic, held_out, labelled_sample, logist
 THRESHOLD = 0.3
 #: Subsequence length, widest spread, and what each further character costs.
 ORDER, SPREAD, DECAY = 4, 7, 0.6
+#: What a subsequence of one character less counts; words with only three letters have no others.
+SHORT = 0.3
 LANDMARKS, ROUNDS = 300, 2
 #: Letters a to z, then five places for all other letters; 0 is any other character, which only spreads a subsequence.
 PLACES = 32
@@ -65,15 +67,16 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     latin = (letters >= 97) & (letters <= 122)
     codes = np.where(latin, letters.astype("i8") - 96, np.where(letters > 191, 27 + letters % 5, 0))
     keys, weights = [], []
-    for rest in combinations(range(1, SPREAD), ORDER - 1):
+    for rest in chain(combinations(range(1, SPREAD), ORDER - 1), combinations(range(1, SPREAD), ORDER - 2)):
         n = len(codes) - rest[-1]
         if n <= 0:
             continue
         key, whole = codes[:n], (codes[:n] > 0) & (word[:n] == word[rest[-1] :])
         for i in rest:
             key, whole = key * PLACES + codes[i : n + i], whole & (codes[i : n + i] > 0)
-        keys.append((word[:n] * PLACES**ORDER + key)[whole])
-        weights.append(np.full(len(keys[-1]), DECAY ** (rest[-1] + 1 - ORDER)))
+        keys.append((word[:n] * PLACES**ORDER + key)[whole])  # shorter ones have smaller keys, as no letter is 0
+        length = len(rest) + 1
+        weights.append(np.full(len(keys[-1]), DECAY ** (rest[-1] + 1 - length) * (1 if length == ORDER else SHORT)))
     if not keys:
         return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0)
     key, place = np.unique(np.concatenate(keys), return_inverse=True)
@@ -137,8 +140,8 @@ def train(sample: list[str], toxic: np.ndarray) -> StringKernelMachine:
     At first a word tells as much as its best run of characters, by how much more often
     toxic documents hold it than others; then the machine itself chooses."""
     machine = StringKernelMachine()
-    documents = [[[p for w in split_words(s) if len(w) >= ORDER for p in pieces(w)] for s in SENTENCE.split(text)] for text in sample]
-    grams = lambda w: {w[i : i + ORDER] for i in range(len(w) - ORDER + 1)}
+    documents = [[[p for w in split_words(s) if len(w) >= ORDER - 1 for p in pieces(w)] for s in SENTENCE.split(text)] for text in sample]
+    grams = lambda w: {w[i : i + ORDER] for i in range(max(1, len(w) - ORDER + 1))}  # a short word is its own run
     held: tuple[Counter, Counter] = Counter(), Counter()
     for document, mark in zip(documents, toxic, strict=True):
         held[mark].update({g for s in document for w in s for g in grams(w)})

@@ -69,3 +69,13 @@ def test_insults_inside_long_unspaced_text():
     machine = toxicity.train([run(40) + ("grobnik" if t else "") + run(20) for t in toxic], toxic)
     assert machine.score(["grobnik", run(40) + "grobnik" + run(20)]).min() > 0
     assert np.mean(machine.score([run(60) for _ in range(200)]) < 0) > 0.95
+
+
+def test_insults_of_three_letters():
+    """The words and insults are invented for the test."""
+    rng = random.Random(5)
+    plain = ["ka", "lom", "mir", "tus", "vor", "karen", "lotusa", "mivor", "renka", "salomi"]
+    text = lambda *more: " ".join(rng.sample([*rng.choices(plain, k=9), *more], 9 + len(more))) + "."
+    toxic = np.arange(400) % 2
+    machine = toxicity.train([text(*[rng.choice(["zug", "q0x0b"])] * t) for t in toxic], toxic)
+    assert machine.score(["zug", "q0x0b", "z.ug"]).min() > 0 > machine.score(plain).max()
