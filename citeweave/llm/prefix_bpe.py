@@ -183,7 +183,10 @@ class PrefixEncoder:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-encoder = cache(PrefixEncoder)
+@cache
+def encoder(tokenizer: bytes) -> PrefixEncoder:
+    """The tokenizer's encoder, built once in each process."""
+    return PrefixEncoder(tokenizer)
 
 
 def encode(docs: DataFrame, tokenizer: bytes) -> DataFrame:
