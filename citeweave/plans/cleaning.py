@@ -78,6 +78,12 @@ def label_citation_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_citation_agreement(inp.clean_pairs, inp.citations)
 
 
+def citation_source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed edges that only the citation listings or only the snapshot files hold."""
+    inp = Inputs(spark, tables_dir)
+    return cleaning.edges_of_one_source(inp.citations, cleaning.parse_edge_lines(inp.edge_file_lines).clean)
+
+
 # Reference SQL (DuckDB) stating what each job returns, over the raw tables as views.
 VALID_PAPER_VERSIONS_SQL = """
 SELECT DISTINCT * FROM papers WHERE year IS NOT NULL AND year BETWEEN 1900 AND 2030"""
@@ -143,3 +149,9 @@ SELECT label,
     AS reverse_cited,
   count(*) AS pairs
 FROM clean_pairs p GROUP BY ALL"""
+
+EDGES_OF_ONE_SOURCE_SQL = """
+WITH snapshot AS (SELECT DISTINCT src AS citing_id, dst AS cited_id FROM (""" + PARSED_EDGE_LINES_SQL + """)),
+listed AS (SELECT DISTINCT citing_id, cited_id FROM citations)
+SELECT *, 'citations' AS found_in FROM (FROM listed EXCEPT FROM snapshot)
+UNION ALL SELECT *, 'snapshot' FROM (FROM snapshot EXCEPT FROM listed)"""

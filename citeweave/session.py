@@ -12,7 +12,7 @@ import hashlib
 import posixpath
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_KEY = "citeweave.warehouse.dir"
 
@@ -62,3 +62,12 @@ def warehouse_dir(spark: SparkSession, tables_dir: str) -> str:
 def checkpoint_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder of the streaming checkpoints of jobs over ``tables_dir``."""
     return posixpath.join(shared_dir(spark), "citeweave-streams", dataset_tag(tables_dir))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write a result to the shared checkpoint folder and go on from there, so that a lost
+    executor costs no more than the steps since."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()

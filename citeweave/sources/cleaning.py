@@ -129,6 +129,19 @@ def parse_edge_lines(lines: DataFrame) -> Split:
     return Split(clean, quarantine)
 
 
+def edges_of_one_source(citations: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """(citing_id, cited_id, found_in): directed edges found only among ``citations`` or only
+    among the ``snapshot`` edges (src, dst), with found_in 'citations' or 'snapshot'.
+
+    Both lists go through one aggregate that notes where an edge was seen, so repeats
+    shrink before the shuffle and neither list is joined with the other."""
+    listed = citations.select("citing_id", "cited_id", F.lit("citations").alias("found_in"))
+    filed = snapshot.select(F.col("src").alias("citing_id"), F.col("dst").alias("cited_id"), F.lit("snapshot").alias("found_in"))
+    seen = listed.unionByName(filed).groupBy("citing_id", "cited_id").agg(
+        F.min("found_in").alias("found_in"), F.max("found_in").alias("_last"))
+    return seen.filter(F.col("found_in") == F.col("_last")).drop("_last")
+
+
 def clean_pair_labels(pair_labels: DataFrame, papers: DataFrame) -> Split:
     """Clean distinct labelled pairs, and dropped rows with one reason each:
     'null_field', 'bad_label', 'self_pair', 'unknown_id' or 'conflict', in that order.
