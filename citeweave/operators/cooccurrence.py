@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.session import cut_lineage
+
 #: Items of one group that a join key holds at most, on average.
 BLOCK = 256
 
@@ -20,7 +22,7 @@ def pairs_together(rows: DataFrame, group: str, item: str, carry: tuple[str, ...
     key of their own: no task has to pair more than two blocks, however long the group."""
     sizes = rows.groupBy(group).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
     dealt = rows.join(sizes.filter(F.col("_blocks") > 1), group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-    dealt = dealt.withColumn("_own", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
+    dealt = cut_lineage(dealt.withColumn("_own", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int")))
     own = F.struct(F.col(item).alias("item"), *carry)
     first = dealt.select(group, own.alias("_a"), F.col("_own").alias("_i"), F.explode(F.sequence("_own", F.col("_blocks") - 1)).alias("_j"))
     second = dealt.select(group, own.alias("_b"), F.explode(F.sequence(F.lit(0), "_own")).alias("_i"), F.col("_own").alias("_j"))

@@ -25,21 +25,24 @@ DAMPING = 0.85
 #: Allowed relative error of each influence.
 ERROR = 5e-4
 #: Rounds between two looks at the gains; the lineage is cut as often.
-ROUNDS = 4
+ROUNDS = 6
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, error: float = ERROR) -> DataFrame:
     """(paper_id, influence) for every row of ``nodes`` (paper_id), over distinct ``edges``
     (citing_id, cited_id) between nodes.  An empty graph gives no rows.
 
-    Only cited nodes are carried from round to round, with one join and one aggregate
-    each; a node that much of the graph cites is summed up map-side first."""
+    Only cited nodes are carried from round to round.  Their edges stay where they are,
+    dealt out by citing node as each round's sums are, so a round shuffles only what is
+    passed on; for a node that much of the graph cites, that is summed up map-side first."""
     shares = edges.groupBy("citing_id").agg((damping / F.count(F.lit(1))).alias("share"))
     weighted = cut_lineage(edges.join(shares, "citing_id"))
     state = weighted.groupBy(F.col("cited_id").alias("paper_id")).agg(F.sum("share").alias("delta")).select(
         "paper_id", (1 + F.col("delta")).alias("score"), F.lit(0.0).alias("before"), F.col("delta").alias("gain"), "delta")
     state = cut_lineage(state)
-    inner = cut_lineage(weighted.join(state.select(F.col("paper_id").alias("citing_id")), "citing_id", "left_semi"))
+    inner = weighted.join(state.select(F.col("paper_id").alias("citing_id")), "citing_id", "left_semi")
+    itself = state.select(F.col("paper_id").alias("citing_id"), F.col("paper_id").alias("cited_id"), F.lit(None).cast("double").alias("share"))
+    inner = inner.select("citing_id", "cited_id", "share").unionByName(itself).repartition(int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "citing_id").persist()
     while True:
         state = state.select("paper_id", "score", F.col("gain").alias("before"), F.lit(0.0).alias("gain"), "delta")
         for _ in range(ROUNDS):
@@ -57,16 +60,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, error
         if seen.moving * damping / (1 - damping) <= error:  # all that is still to come, for all nodes together
             to_come = 0.0
             break
+    inner.unpersist()
     solved = state.select("paper_id", (F.col("score") + F.col("gain") * to_come).alias("score"))
     scored = nodes.select("paper_id").join(solved, "paper_id", "left").select("paper_id", F.coalesce("score", F.lit(1.0)).alias("score"))
     return with_stats(scored, scored.agg(F.sum("score").alias("_all"))).select("paper_id", (F.col("score") / F.col("_all")).alias("influence"))
 
 
-def _pass_on(state: DataFrame, weighted: DataFrame) -> DataFrame:
-    """One round: every node passes its last addition on along its edges."""
-    passed = weighted.join(state.select(F.col("paper_id").alias("citing_id"), "delta"), "citing_id").select(
-        F.col("cited_id").alias("paper_id"), F.lit(0.0).alias("score"), F.lit(0.0).alias("before"), F.lit(0.0).alias("gain"),
-        (F.col("delta") * F.col("share")).alias("delta"))
-    summed = state.withColumn("delta", F.lit(0.0)).unionByName(passed).groupBy("paper_id").agg(
-        *[F.sum(c).alias(c) for c in ("score", "before", "gain", "delta")])
+def _pass_on(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round: every node passes its last addition on along its edges.
+
+    ``edges`` has one from each node to itself, without a share, which carries along what
+    the node holds.  So a round reads the last one's result once."""
+    itself = F.col("share").isNull()
+    moved = edges.join(state.withColumnRenamed("paper_id", "citing_id"), "citing_id").select(
+        F.col("cited_id").alias("paper_id"), *[F.when(itself, F.col(c)).otherwise(0.0).alias(c) for c in ("score", "before", "gain")],
+        F.when(itself, 0.0).otherwise(F.col("delta") * F.col("share")).alias("delta"))
+    summed = moved.groupBy("paper_id").agg(*[F.sum(c).alias(c) for c in ("score", "before", "gain", "delta")])
     return summed.select("paper_id", (F.col("score") + F.col("delta")).alias("score"), "before", (F.col("gain") + F.col("delta")).alias("gain"), "delta")
