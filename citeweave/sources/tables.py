@@ -48,12 +48,13 @@ def conform_columns(df: DataFrame, types: dict[str, str], renames: dict[str, str
     )
 
 
-def read_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless six-column node CSV (id, year, title, authors, journal, abstract).
+def read_nodes(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """Headerless six-column node CSV (id, year, title, authors, journal, abstract), with records ending in ``line_end``.
 
-    Quoted fields may hold commas, line breaks and doubled quotes; empty fields are null.  Ids become long and
-    years int, with unparsable values null."""
-    raw = spark.read.csv(path, schema=schemas.NODE_FILE, header=False, multiLine=True, escape='"')
+    Quoted fields may hold commas, line breaks and doubled quotes, and come back character for character; empty
+    fields are null.  Ids become long and years int, with unparsable values null.  As a record may hold line breaks,
+    one task reads a whole file: deliver a large table in many files."""
+    raw = spark.read.csv(path, schema=schemas.NODE_FILE, header=False, multiLine=True, escape='"', lineSep=line_end)
     return conform_columns(
         raw,
         {"id": "bigint", "year": "int", "title": "string", "authors": "string",
