@@ -131,10 +131,11 @@ def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def qualifying_pairs(inp: Inputs) -> DataFrame:
+def qualifying_pairs(inp: Inputs, among: DataFrame | None = None) -> DataFrame:
     """Pairs of papers with valid years, similar titles (min-hash join, distance
-    < 0.7) and the same two-means era, with both years."""
-    vec = title_vectors(inp).join(inp.points.select("paper_id"), "paper_id", "left_semi")
+    < 0.7) and the same two-means era, with both years.  ``among`` restricts the
+    papers that are paired, not those that titles and eras are measured on."""
+    vec = title_vectors(inp).join((inp.points if among is None else among).select("paper_id"), "paper_id", "left_semi")
     eras = clustering.two_era_years(clustering.year_histogram(inp.points))
     groups = inp.points.join(F.broadcast(eras), "year").select("paper_id", F.col("era").alias("group"))
     pairs = similarity.minhash_join(vec, THRESHOLD, MINHASH_TABLES, groups=groups)
