@@ -23,6 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int =
 
     The weights restore the labels' shares among all labelled documents."""
     marks = labels.select("doc_id", F.col(label).cast("int").alias("mark")).filter(F.col("mark").isin(0, 1) & ~held_out("doc_id"))
+    marks = marks.join(docs.select("doc_id"), "doc_id", "left_semi")
     counts = {r.mark: r["count"] for r in marks.groupBy("mark").count().collect()}
     first = [marks.filter(F.col("mark") == m).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each) for m in (0, 1)]
     sample: pa.Table = texts(docs).join(F.broadcast(first[0].unionByName(first[1])), "doc_id").orderBy("doc_id").toArrow()

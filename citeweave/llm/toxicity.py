@@ -21,11 +21,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from heapq import nlargest
 from itertools import chain, combinations
-from uuid import uuid4
 
 import numpy as np
 import pandas as pd
@@ -45,8 +43,8 @@ LANDMARKS, ROUNDS = 300, 2
 PLACES = 32
 #: Longer words are read in overlapping pieces.
 PIECE, OVERLAP = 40, 10
-#: Words that a process remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Letters whose subsequences are listed at a time, and words that a task remembers before it starts afresh.
+LETTERS, REMEMBERED = 50_000, 300_000
 SPACED = re.compile(r"(?<!\S)\w(?:\s\w){3,}(?!\S)")
 SENTENCE = re.compile(r"[.!?]\s|\n")
 
@@ -60,6 +58,18 @@ def pieces(word: str) -> list[str]:
     return [word] if len(word) <= PIECE else [word[i : i + PIECE] for i in range(0, len(word) - OVERLAP, PIECE - OVERLAP)]
 
 
+def batches(words: list[str]) -> Iterator[list[str]]:
+    """The words in their order, cut where the next would take the letters over LETTERS."""
+    start = letters = 0
+    for i, word in enumerate(words):
+        if i > start and letters + len(word) > LETTERS:
+            yield words[start:i]
+            start, letters = i, 0
+        letters += len(word)
+    if words:
+        yield words[start:]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, subsequence and weight of everything that the words hold; each word's weights have unit length."""
     letters = np.frombuffer("".join(words).encode("utf-32-le", "replace"), "u4")
@@ -95,9 +105,9 @@ class StringKernelMachine:
         cut = [pieces(w) for w in words]
         every = [p for c in cut for p in c]
         scores = []
-        for i in range(0, len(every), 20_000):
-            word, key, weight = subsequences(every[i : i + 20_000])
-            scores.append(np.bincount(word, weight * self.table[key], len(every[i : i + 20_000])))
+        for part in batches(every):
+            word, key, weight = subsequences(part)
+            scores.append(np.bincount(word, weight * self.table[key], len(part)))
         if not every:
             return np.zeros(0)
         return np.maximum.reduceat(np.concatenate(scores), np.cumsum([0, *map(len, cut[:-1])])) + self.shift
@@ -110,22 +120,30 @@ class StringKernelMachine:
             place = np.minimum(np.searchsorted(known, key), len(known) - 1)
             shared = known[place] == key
             word, place, weight = word[shared], place[shared], weight[shared]
-            return np.column_stack([np.bincount(word, weight * row[place], len(of)) for row in rows])
+            return np.column_stack([np.bincount(word, weight * row[place], len(of)).astype("f4") for row in rows])
 
         word, key, weight = subsequences(landmarks)
         known, place = np.unique(key, return_inverse=True)
         rows = np.zeros((len(landmarks), len(known)))
         rows[word, place] = weight
-        values, vectors = np.linalg.eigh(features(landmarks))
+        values, vectors = np.linalg.eigh(features(landmarks).astype("f8"))
         whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
-        x = np.column_stack([features(words) @ whiten, np.ones(len(words))])
+        x = np.ones((len(words), len(landmarks) + 1), "f4")
+        done = 0
+        for part in batches(words):
+            x[done : done + len(part), :-1] = features(part) @ whiten
+            done += len(part)
         y = np.where(insult, 1.0, -1.0)
         share = np.where(insult, 0.5 / max(1, insult.sum()), 0.5 / max(1, (~insult).sum()))
         w = np.zeros(x.shape[1])
         for _ in range(25):  # Newton steps on the examples within the margin
-            inside = y * (x @ w) < 1
-            a = x[inside] * share[inside, None]
-            w = np.linalg.solve(a.T @ x[inside] + 1e-4 * np.eye(len(w)), a.T @ y[inside])
+            inside = np.flatnonzero(y * (x @ w) < 1)
+            square, side = 1e-4 * np.eye(len(w)), np.zeros(len(w))
+            for part in np.array_split(inside, len(inside) // 2_000 + 1):
+                own = x[part].astype("f8")
+                square += own.T @ (own * share[part, None])
+                side += own.T @ (share[part] * y[part])
+            w = np.linalg.solve(square, side)
         self.table[:] = 0
         self.table[known], self.shift = (whiten @ w[:-1]) @ rows, float(w[-1])
 
@@ -140,14 +158,15 @@ def train(sample: list[str], toxic: np.ndarray) -> StringKernelMachine:
     At first a word tells as much as its best run of characters, by how much more often
     toxic documents hold it than others; then the machine itself chooses."""
     machine = StringKernelMachine()
-    documents = [[[p for w in split_words(s) if len(w) >= ORDER - 1 for p in pieces(w)] for s in SENTENCE.split(text)] for text in sample]
+    once: dict[str, str] = {}  # each word is held once, however often it occurs
+    documents = [[[once.setdefault(p, p) for w in split_words(s) if len(w) >= ORDER - 1 for p in pieces(w)] for s in SENTENCE.split(text)] for text in sample]
     grams = lambda w: {w[i : i + ORDER] for i in range(max(1, len(w) - ORDER + 1))}  # a short word is its own run
     held: tuple[Counter, Counter] = Counter(), Counter()
     for document, mark in zip(documents, toxic, strict=True):
         held[mark].update({g for s in document for w in s for g in grams(w)})
     total = np.bincount(toxic, minlength=2) + 1
     odds = {g: n / total[1] * np.log((n + 0.5) / total[1] / ((held[0][g] + 0.5) / total[0])) for g, n in held[1].items()}
-    vocabulary = sorted({w for d in documents for s in d for w in s})
+    vocabulary = sorted(once)
     worth = {w: max(odds.get(g, 0.0) for g in grams(w)) for w in vocabulary}
     for _ in range(ROUNDS):
         # a toxic document is sure to hold an insult only in its worst sentence
@@ -158,9 +177,9 @@ def train(sample: list[str], toxic: np.ndarray) -> StringKernelMachine:
             del insults[w]
         if not insults or not clean:
             return machine
-        words = [w for w, _ in insults.most_common(4000)] + [w for w, _ in clean.most_common(8000)]
+        words = [*insults, *clean]
         landmarks = [w for c in (insults, clean) for w, _ in c.most_common(LANDMARKS // 2)]
-        machine.fit(words, np.arange(len(words)) < min(4000, len(insults)), landmarks)
+        machine.fit(words, np.arange(len(words)) < len(insults), landmarks)
         worth = dict(zip(vocabulary, machine.score(vocabulary).tolist(), strict=True))
     return machine
 
@@ -174,27 +193,23 @@ def worst_words(sample: list[str], machine: StringKernelMachine, scores: dict[st
     return np.array([[*nlargest(2, map(scores.__getitem__, words)), *least][:2] for words in split]).reshape(-1, 2)
 
 
-@lru_cache(maxsize=1)
-def remembered(name: str) -> dict[str, float]:
-    """The words that this process has scored with the machine of that name."""
-    return {}
-
-
 def scorer(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """Learn from labelled documents; gives a function from a text column to how likely each text is toxic."""
     sample, toxic, weight = labelled_sample(docs, labels, "toxic")
     machine = train(sample, toxic)
     scale = fit_logistic(worst_words(sample, machine, {}), toxic, weight) if len(sample) else np.array([0.0, 0.0, -40.0])
     shared = docs.sparkSession.sparkContext.broadcast((machine, scale))  # one number for each subsequence of letters
-    name = uuid4().hex
-
-    def run(text: pd.Series) -> pd.Series:
-        (machine, scale), known, scores = shared.value, remembered(name), [np.zeros(0)]
-        for start in range(0, len(text), 500):
-            scores.append(logistic(worst_words(text[start : start + 500], machine, known) @ scale[:-1] + scale[-1]))
-            if len(known) > REMEMBERED:
-                known.clear()
-        return pd.Series(np.concatenate(scores))
+
+    def run(column: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        machine, scale = shared.value
+        known: dict[str, float] = {}  # ends with the task
+        for text in column:
+            scores = [np.zeros(0)]
+            for start in range(0, len(text), 500):
+                scores.append(logistic(worst_words(text[start : start + 500], machine, known) @ scale[:-1] + scale[-1]))
+                if len(known) > REMEMBERED:
+                    known.clear()
+            yield pd.Series(np.concatenate(scores))
 
     likely = F.pandas_udf(run, "double")
     return lambda text: likely(F.coalesce(text, F.lit("")))
