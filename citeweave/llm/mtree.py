@@ -36,16 +36,16 @@ SLACK = 1e-9
 class MTree:
     """A bulk-loaded tree; a page is (entries, their squared lengths, distances to the parent, radii, children, whether a leaf).
 
-    Leaves have ids instead of children."""
+    Leaves have the points' places in their table instead of children."""
 
-    def __init__(self, points: np.ndarray, ids: np.ndarray, page: int = PAGE):
+    def __init__(self, points: np.ndarray, page: int = PAGE):
         self.page = page
-        self.root = self._build(points, ids, points.mean(axis=0) if len(points) else np.zeros(points.shape[1]))
+        self.root = self._build(points, np.arange(len(points)), points.mean(axis=0) if len(points) else np.zeros(points.shape[1]))
 
-    def _build(self, points: np.ndarray, ids: np.ndarray, parent: np.ndarray) -> tuple:
+    def _build(self, points: np.ndarray, places: np.ndarray, parent: np.ndarray) -> tuple:
         apart = np.linalg.norm(points - parent, axis=1)
         if len(points) <= self.page:
-            return points, (points**2).sum(axis=1), apart, np.zeros(len(points)), ids, True
+            return points, (points**2).sum(axis=1), apart, np.zeros(len(points)), places, True
         fan = min(self.page, -(-2 * len(points) // self.page))
         order = np.argsort(apart, kind="stable")
         routing = points[order[np.linspace(0, len(points) - 1, fan).astype(int)]]
@@ -59,13 +59,13 @@ class MTree:
             if len(own):
                 kept.append(i)
                 radii.append(np.linalg.norm(points[own] - routing[i], axis=1).max())
-                children.append(self._build(points[own], ids[own], routing[i]))
+                children.append(self._build(points[own], places[own], routing[i]))
         routing = routing[kept]
         return routing, (routing**2).sum(axis=1), np.linalg.norm(routing - parent, axis=1), np.array(radii), children, False
 
-    def nearest(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the k nearest points and all that tie with them within SLACK, without the id ``skip``."""
-        ids, near, limit = np.zeros(0, "i8"), np.zeros(0), np.inf
+    def nearest(self, query: np.ndarray, k: int, skip: tuple[int, int] = (0, 0)) -> tuple[np.ndarray, np.ndarray]:
+        """Places and distances of the k nearest points and all that tie with them within SLACK, without the places in the range ``skip``."""
+        places, near, limit = np.zeros(0, "i8"), np.zeros(0), np.inf
         queue: list[tuple[float, int, float | None, tuple]] = [(0.0, 0, None, self.root)]
         pages, own_length = 0, query @ query
         while queue and queue[0][0] <= limit:
@@ -79,17 +79,17 @@ class MTree:
             far = np.sqrt(np.maximum(0.0, lengths[open_] - 2 * products + own_length))
             if leaf:
                 own = below[open_]
-                new = (far <= limit) & (own != skip)
-                ids, near = np.concatenate([ids, own[new]]), np.concatenate([near, far[new]])
+                new = (far <= limit) & ((own < skip[0]) | (own >= skip[1]))
+                places, near = np.concatenate([places, own[new]]), np.concatenate([near, far[new]])
                 if len(near) > k:
                     limit = np.partition(near, k - 1)[k - 1] * (1 + SLACK) + SLACK
-                    ids, near = ids[near <= limit], near[near <= limit]
+                    places, near = places[near <= limit], near[near <= limit]
                 continue
             bounds = np.maximum(0.0, far - radii[open_])
             for i in np.flatnonzero(bounds <= limit):
                 pages += 1
                 heapq.heappush(queue, (float(bounds[i]), pages, float(far[i]), below[open_[i]]))
-        return ids, near
+        return places, near
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, score: str = "double") -> DataFrame:
@@ -112,13 +112,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, score: str = "do
         ids = data["vec_id"].to_numpy()
         order = np.argsort(ids)
         v, ids = v[order], ids[order]
-        tree = MTree(np.column_stack([v, np.sqrt(np.maximum(0.0, longest - (v**2).sum(axis=1)))]) / scale, ids)
+        tree = MTree(np.column_stack([v, np.sqrt(np.maximum(0.0, longest - (v**2).sum(axis=1)))]) / scale)
         found = []
         for own, query in zip(asks["vec_id"].to_numpy(), q, strict=True):
             # a query's length doesn't change the order of its inner products
             length = np.linalg.norm(query) or 1.0
-            near, _ = tree.nearest(np.append(query / length, 0.0), k, own)
-            found.append((own, *best(near, -(v[np.searchsorted(ids, near)] * query).sum(axis=1), k)))
+            near, _ = tree.nearest(np.append(query / length, 0.0), k, (np.searchsorted(ids, own), np.searchsorted(ids, own, "right")))
+            found.append((own, *best(ids[near], -(v[near] * query).sum(axis=1), k)))
         return found_table(found)
 
     pairs = rows.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block"))

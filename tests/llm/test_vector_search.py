@@ -67,3 +67,10 @@ def test_rare_vectors_among_copies_get_whole_lists(spark, rare):
     near = [-1.0] * (len(set(rare)) - 1)
     assert [s for s, _ in got[999]] == near + [0.0] * (20 - len(near))
     assert [s for s, _ in got[0]] == [-1.0] * 20
+
+
+def test_rows_that_share_an_id_keep_their_own_scores(spark):
+    vectors = spark.createDataFrame([(1, [5.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0]), (20, [9.0, 9.0])], "vec_id long, v array<double>")
+    query = spark.createDataFrame([(20, [1.0, 0.0])], "vec_id long, v array<double>")
+    got = mtree.search(vectors, query).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 5.0), (2, 3.0), (1, 2.0)]
