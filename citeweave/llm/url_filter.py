@@ -81,16 +81,16 @@ def parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, UPPER, LOWER), path
 
 
-def suffixes(host: Column) -> Column:
-    """A host and its parent domains, longest first."""
+def suffixes(host: Column, most: int) -> Column:
+    """A host and its parent domains, longest first, as far as they have at most ``most`` labels: none of more labels can be listed."""
     labels = F.split(host, r"\.")
-    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    return F.transform(F.sequence(F.greatest(F.size(labels) - (most - 1), F.lit(1)), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
 
 
-def rule_keys(host: Column, path: Column, lengths: list[int]) -> Column:
+def rule_keys(host: Column, path: Column, lengths: list[int], most: int) -> Column:
     """Every host suffix with every start of the path as long as some rule's, longest first."""
     own = [F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths]
-    keys = F.flatten(F.transform(suffixes(host), lambda h: F.transform(F.array_compact(F.array(*own)), lambda p: F.concat(h, p))))
+    keys = F.flatten(F.transform(suffixes(host, most), lambda h: F.transform(F.array_compact(F.array(*own)), lambda p: F.concat(h, p))))
     return F.reverse(F.array_sort(F.transform(keys, lambda k: F.struct(F.length(k).alias("size"), k.alias("key")))))
 
 
@@ -103,17 +103,19 @@ def judge(pages: DataFrame, allowed: tuple[str, ...], blocked: tuple[str, ...],
     spark = pages.sparkSession
     table = lambda keys: spark.createDataFrame([(k,) for k in keys], "key string")
     lengths = sorted({len(r) - r.index("/") for r in (*allowed, *blocked)}, reverse=True)
+    hosts = hosts if isinstance(hosts, DataFrame) else table(hosts)
+    listed_labels = hosts.agg(F.max(F.size(F.split("key", r"\.")))).first()[0] or 1
+    most = max(listed_labels, *(r[: r.index("/")].count(".") + 1 for r in (*allowed, *blocked)))
     host, path = parts(F.col("url"))
     pages = pages.select(F.col("page_id"), host.alias("host"), path.alias("path"))
-    keys = F.transform(rule_keys(F.col("host"), F.col("path"), lengths), lambda k: k["key"])
+    keys = F.transform(rule_keys(F.col("host"), F.col("path"), lengths, most), lambda k: k["key"])
     asked = pages.select(F.explode(keys).alias("key"))
     rules = build_cascade(table((*allowed, *blocked)), asked)
     blocks = build_cascade(table(blocked), table((*allowed, *blocked)))
-    domains = cut(pages.select("host").distinct().select(F.explode(suffixes(F.col("host"))).alias("key")).distinct())
-    hosts = hosts if isinstance(hosts, DataFrame) else table(hosts)
+    domains = cut(pages.select("host").distinct().select(F.explode(suffixes(F.col("host"), most)).alias("key")).distinct())
     listed = build_cascade(cut(hosts.select("key").distinct().join(domains, "key", "left_semi")), domains)
     judged = pages.withColumn("rule", F.get(F.filter(keys, rules.lists), F.lit(0)))
-    verdict = F.when(F.col("rule").isNotNull(), blocks.lists(F.col("rule"))).otherwise(F.exists(suffixes(F.col("host")), listed.lists))
+    verdict = F.when(F.col("rule").isNotNull(), blocks.lists(F.col("rule"))).otherwise(F.exists(suffixes(F.col("host"), most), listed.lists))
     return judged.withColumn("verdict", F.when(verdict, "block").otherwise("allow"))
 
 

@@ -25,6 +25,13 @@ def verdict(url):
     return host, path, rule, "block" if blocked else "allow"
 
 
+def test_hosts_with_very_many_labels(spark):
+    """A host of 40 KB, made up for the test, is judged by the few labels at its end."""
+    pages = spark.createDataFrame([(1, "http://" + "a." * 20_000 + "example.org/es/x"), (2, "http://" + "b." * 20_000 + url_filter.BLOCKED_HOSTS[0])], "page_id long, url string")
+    got = {r.page_id: (r.rule, r.verdict) for r in url_filter.judge(pages, url_filter.ALLOWED, url_filter.BLOCKED).collect()}
+    assert got == {1: ("example.org/es/", "block"), 2: (None, "block")}
+
+
 def test_urls(spark, tmp_path):
     urls = URLS + [f"http://h{i}.example.{t}/{lang}/{i}" for i in range(300) for t in ("com", "org", "net") for lang in ("de", "fr", "en", "es")]
     spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string").write.parquet(str(tmp_path / "pages.parquet"))
