@@ -10,6 +10,7 @@ from citeweave.functions.text import is_blank
 from citeweave.operators import clustering, metrics, similarity, text
 from citeweave.operators import pairs as P
 from citeweave.plans.inputs import CURRENT_PAPERS_CTE, Inputs
+from citeweave.session import cut_lineage
 from citeweave.sources.cleaning import valid_year
 from citeweave.sources.sinks import write_run_record, write_table
 
@@ -122,7 +123,7 @@ def discovery_year_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def silhouette_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k-means of paper years for k = 2..9 with the silhouette of each clustering."""
-    hist = clustering.year_histogram(Inputs(spark, tables_dir).points).cache()
+    hist = cut_lineage(clustering.year_histogram(Inputs(spark, tables_dir).points))
     rows = None
     for k in range(2, 10):
         s = clustering.silhouette(hist, clustering.kmeans_years(hist, k, seed=1)).select(
