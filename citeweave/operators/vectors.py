@@ -51,15 +51,30 @@ def attach_vector_stats(pairs: DataFrame, vectors: DataFrame, fields: list[str])
 
 def attach_squared_differences(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
     """``pairs`` with f_sqdiff of each field f: the sum of squared differences over the union
-    of both papers' buckets.  Both papers' entries are aligned per bucket, because norms and
-    dot products would lose the precision of small distances."""
-    keys = pairs.select("id1", "id2")
-    sides = [keys.join(vectors.select(F.col("paper_id").alias(end), "field", "bucket", (F.col("weight") * sign).alias("w")), end)
-             .select("id1", "id2", "field", "bucket", "w") for end, sign in (("id1", 1), ("id2", -1))]
-    gaps = sides[0].unionByName(sides[1]).repartition("id1", "id2").groupBy("id1", "id2", "field", "bucket").agg(F.sum("w").alias("w"))
-    sums = [F.sum(F.when(F.col("field") == f, F.col("w") * F.col("w"))).alias(f"{f}_sqdiff") for f in fields]
-    out = pairs.join(gaps.groupBy("id1", "id2").agg(*sums), ["id1", "id2"], "left")
-    return out.fillna(0, subset=[f"{f}_sqdiff" for f in fields])
+    of both papers' buckets.
+
+    Only the first paper's entries are expanded; they look the second's up by paper and
+    bucket, so a paper in many pairs is spread over its buckets.  Shared buckets give their
+    squared differences, which keeps small distances precise.  Of each paper's squared norm,
+    what its shared buckets don't cover is added, and nothing if they cover all of them.
+    ``pairs`` must hold each (id1, id2) once."""
+    v1 = vectors.select(F.col("paper_id").alias("id1"), "field", "bucket", F.col("weight").alias("w1"))
+    v2 = vectors.select(F.col("paper_id").alias("id2"), "field", "bucket", F.col("weight").alias("w2"))
+    met = pairs.select("id1", "id2").join(v1, "id1").join(v2, ["id2", "field", "bucket"])
+    aggs, parts = [], [f"{f}_{s}" for f in fields for s in ("gap", "shared", "in1", "in2", "sq1", "sq2", "n1", "n2")]
+    for f in fields:
+        on = F.col("field") == f
+        aggs += [F.sum(F.when(on, (F.col("w1") - F.col("w2")) ** 2)).alias(f"{f}_gap"), F.count_if(on).alias(f"{f}_shared"),
+                 *[F.sum(F.when(on, F.col(f"w{end}") ** 2)).alias(f"{f}_in{end}") for end in (1, 2)]]
+    out = pairs.select("id1", "id2").join(met.groupBy("id1", "id2").agg(*aggs), ["id1", "id2"], "left")
+    for end in (1, 2):
+        out = out.join(paper_norms(vectors, fields, end), f"id{end}", "left")
+    out = out.fillna(0, subset=parts)
+    for f in fields:
+        alone = [F.when(F.col(f"{f}_n{end}") > F.col(f"{f}_shared"), F.greatest(F.col(f"{f}_sq{end}") - F.col(f"{f}_in{end}"), F.lit(0.0))).otherwise(0.0)
+                 for end in (1, 2)]
+        out = out.withColumn(f"{f}_sqdiff", F.col(f"{f}_gap") + alone[0] + alone[1])
+    return pairs.join(out.drop(*parts), ["id1", "id2"])
 
 
 def dot(f: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import quality
 from citeweave.plans.inputs import CLEAN_PAIRS_CTE, CURRENT_PAPERS_CTE, Inputs
+from citeweave.session import cut_lineage
 from citeweave.sources import cleaning
 from citeweave.sources.sinks import write_table
 
@@ -23,7 +24,7 @@ def _write_split(inp: Inputs, name: str, split: cleaning.Split) -> DataFrame:
 def ingest_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid paper record versions (usable year), distinct rows, as a clean table."""
     inp = Inputs(spark, tables_dir)
-    return _write_split(inp, "papers_clean", cleaning.split_papers(inp.papers))
+    return _write_split(inp, "papers_clean", cleaning.split_papers(inp.papers, cut_lineage))
 
 
 def current_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,19 +36,19 @@ def current_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct directed citation edges between known papers, without self-citations."""
     inp = Inputs(spark, tables_dir)
-    return _write_split(inp, "citation_edges", cleaning.clean_citations(inp.citations, inp.papers))
+    return _write_split(inp, "citation_edges", cleaning.clean_citations(inp.citations, inp.papers, cut_lineage))
 
 
 def parse_edge_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed edges parsed from raw snapshot lines; malformed lines quarantined."""
     inp = Inputs(spark, tables_dir)
-    return _write_split(inp, "edge_file_edges", cleaning.parse_edge_lines(inp.edge_file_lines))
+    return _write_split(inp, "edge_file_edges", cleaning.parse_edge_lines(inp.edge_file_lines, cut_lineage))
 
 
 def ingest_pair_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean distinct labelled pairs; unusable and contradictory rows quarantined."""
     inp = Inputs(spark, tables_dir)
-    return _write_split(inp, "pair_labels_clean", cleaning.clean_pair_labels(inp.pair_labels, inp.papers))
+    return _write_split(inp, "pair_labels_clean", cleaning.clean_pair_labels(inp.pair_labels, inp.papers, cut_lineage))
 
 
 def ingest_pair_queries(spark: SparkSession, tables_dir: str) -> DataFrame:

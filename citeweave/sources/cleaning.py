@@ -8,6 +8,7 @@ in the paper table is a left join on the distinct ids, never a collected set.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,15 +26,23 @@ class Split(NamedTuple):
     quarantine: DataFrame
 
 
+def as_it_is(rows: DataFrame) -> DataFrame:
+    """What a rule does by default with the checked rows that both tables are taken from.
+
+    Jobs that write both pass a function that writes the checked rows first, so that they
+    are worked out once."""
+    return rows
+
+
 def valid_year(year: Column) -> Column:
     """A usable publication year: not null and within 1900..2030."""
     return year.isNotNull() & year.between(YEAR_MIN, YEAR_MAX)
 
 
-def split_papers(papers: DataFrame) -> Split:
+def split_papers(papers: DataFrame, keep: Callable[[DataFrame], DataFrame] = as_it_is) -> Split:
     """Distinct valid paper record versions, and distinct invalid ones with a reason
     ('missing_year' or 'bad_year').  Text passes through as stored."""
-    rows = papers.select(*PAPER_COLUMNS).distinct()
+    rows = keep(papers.select(*PAPER_COLUMNS).distinct())
     ok = valid_year(F.col("year"))
     clean = rows.filter(ok)
     quarantine = rows.filter(~ok).withColumn(
@@ -80,14 +89,14 @@ def citation_edges_flagged(citations: DataFrame, papers: DataFrame) -> DataFrame
     return flag_known(edges, papers, "cited_id", "cited_known")
 
 
-def clean_citations(citations: DataFrame, papers: DataFrame) -> Split:
+def clean_citations(citations: DataFrame, papers: DataFrame, keep: Callable[[DataFrame], DataFrame] = as_it_is) -> Split:
     """Clean edges (no self-citation, both ends known) and the rest with a reason."""
     flagged = citation_edges_flagged(citations, papers)
     reason = (
         F.when(F.col("citing_id") == F.col("cited_id"), "self")
         .when(~(F.col("citing_known") & F.col("cited_known")), "unknown_id")
     )
-    flagged = flagged.withColumn("reason", reason)
+    flagged = keep(flagged.withColumn("reason", reason))
     cols = ["citing_id", "cited_id", "first_listed_at", "listings"]
     clean = flagged.filter(F.col("reason").isNull()).select(*cols)
     quarantine = flagged.filter(F.col("reason").isNotNull()).select(*cols, "reason")
@@ -110,7 +119,7 @@ def dangling_citations(citations: DataFrame, papers: DataFrame) -> DataFrame:
 DATA_LINE = r"^[0-9]+\t[0-9]+\z"
 
 
-def parse_edge_lines(lines: DataFrame) -> Split:
+def parse_edge_lines(lines: DataFrame, keep: Callable[[DataFrame], DataFrame] = as_it_is) -> Split:
     """Typed edges from raw 'src<TAB>dst' lines.
 
     Lines starting with '#' are comments and skipped.  Other lines are trimmed
@@ -123,7 +132,7 @@ def parse_edge_lines(lines: DataFrame) -> Split:
         "dst", F.get(parts, 1).try_cast("bigint")
     )
     good = F.col("_t").rlike(DATA_LINE) & F.col("src").isNotNull() & F.col("dst").isNotNull()
-    body = body.withColumn("_ok", F.coalesce(good, F.lit(False)))
+    body = keep(body.withColumn("_ok", F.coalesce(good, F.lit(False))))
     clean = body.filter("_ok").select("file_name", "line_no", "src", "dst")
     quarantine = body.filter(~F.col("_ok")).select("file_name", "line_no", "line")
     return Split(clean, quarantine)
@@ -142,7 +151,7 @@ def edges_of_one_source(citations: DataFrame, snapshot: DataFrame) -> DataFrame:
     return seen.filter(F.col("found_in") == F.col("_last")).drop("_last")
 
 
-def clean_pair_labels(pair_labels: DataFrame, papers: DataFrame) -> Split:
+def clean_pair_labels(pair_labels: DataFrame, papers: DataFrame, keep: Callable[[DataFrame], DataFrame] = as_it_is) -> Split:
     """Clean distinct labelled pairs, and dropped rows with one reason each:
     'null_field', 'bad_label', 'self_pair', 'unknown_id' or 'conflict', in that order.
     A usable ordered pair that carries both labels is a conflict and all its rows go."""
@@ -154,7 +163,7 @@ def clean_pair_labels(pair_labels: DataFrame, papers: DataFrame) -> Split:
         .when(F.col("id1") == F.col("id2"), "self_pair")
         .when(~(F.col("k1") & F.col("k2")), "unknown_id")
     )
-    rows = rows.withColumn("reason", reason)
+    rows = keep(rows.withColumn("reason", reason))
     usable = rows.filter(F.col("reason").isNull())
     groups = usable.groupBy("id1", "id2").agg(
         F.min("label").alias("lo"), F.max("label").alias("hi"), F.count(F.lit(1)).alias("n")
