@@ -47,13 +47,6 @@ def classification_scores(df: DataFrame, label: str = "label", prediction: str =
     )
 
 
-def majority_baseline_f1(train: DataFrame, test: DataFrame, label: str = "label") -> DataFrame:
-    """Weighted F1 on ``test`` of always predicting the majority label of ``train``."""
-    major = train.agg(F.when(F.count_if(F.col(label) == 1) >= F.count_if(F.col(label) == 0), 1)
-                      .otherwise(0).alias("_major"))
-    return classification_scores(with_stats(test.select(label), major), label, "_major")
-
-
 def link_scores(predicted: DataFrame, truth: DataFrame, pred_keys=("src", "dst"),
                 true_keys=("citing_id", "cited_id"), dedupe: bool = True) -> DataFrame:
     """One row: predicted, hits, true_edges, precision, recall, f1 of predicted links
