@@ -3,7 +3,8 @@
 Each ``run_*`` function takes a streaming DataFrame (so callers choose the
 source), appends what each batch adds to :class:`BatchFolders` through
 ``foreachBatch``, and returns the combined table after the available input is
-processed.  Restarting with the same checkpoint resumes where the last
+processed.  Edges, current papers and monthly counts are also written combined, in the
+folder ``merged``, which each run replaces; late rows correct it.  Restarting with the same checkpoint resumes where the last
 committed batch ended.  The ``stream_*`` functions run them over a data folder.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from citeweave import schemas
 from citeweave.sources import cleaning
+from citeweave.sources.sinks import write_table
 from citeweave.sources.tables import read_stream_table, read_table
 from citeweave.streaming.batches import BatchFolders, committed_folders
 from citeweave.streaming.runner import run_available, stream_paths
@@ -67,8 +69,9 @@ def run_citation_edges(citations: DataFrame, papers: DataFrame, out_root: str, c
         batch.unpersist()
 
     run_available(citations, merge, checkpoint, "citation_edges")
-    return table.read(_empty(spark, EDGE_TABLE)).groupBy(*EDGE_KEYS).agg(
+    merged = table.read(_empty(spark, EDGE_TABLE)).groupBy(*EDGE_KEYS).agg(
         F.min("first_listed_at").alias("first_listed_at"), F.sum("listings").alias("listings"))
+    return write_table(merged, posixpath.join(out_root, "merged"))
 
 
 def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +92,7 @@ def run_paper_upserts(papers: DataFrame, out_root: str, checkpoint: str) -> Data
         table.write(batch_id, cleaning.current_papers(batch.select(*cleaning.PAPER_COLUMNS)))
 
     run_available(papers, merge, checkpoint, "paper_upserts")
-    return cleaning.current_papers(table.read(_empty(spark, schemas.PAPERS)))
+    return write_table(cleaning.current_papers(table.read(_empty(spark, schemas.PAPERS))), posixpath.join(out_root, "merged"))
 
 
 def stream_paper_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +147,8 @@ def run_monthly_citations(citations: DataFrame, out_root: str, checkpoint: str)
     edges = first.read(_empty(spark, FIRST_LISTING)).groupBy(*EDGE_KEYS).agg(F.min("first_listed_at").alias("at"))
     new = edges.select(utc_month(F.col("at"), tz).alias("month"), F.lit(0).alias("listings"), F.lit(1).alias("new_edges"))
     counts = months.read(_empty(spark, MONTH_LISTINGS)).withColumn("new_edges", F.lit(0)).unionByName(new)
-    return counts.groupBy("month").agg(F.sum("listings").alias("listings"), F.sum("new_edges").alias("new_edges"))
+    merged = counts.groupBy("month").agg(F.sum("listings").alias("listings"), F.sum("new_edges").alias("new_edges"))
+    return write_table(merged, posixpath.join(out_root, "merged"))
 
 
 def stream_monthly_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
