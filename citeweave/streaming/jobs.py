@@ -1,11 +1,12 @@
 """Streaming jobs over the raw tables read as file streams.
 
 Each ``run_*`` function takes a streaming DataFrame (so callers choose the
-source), appends what each batch adds to :class:`BatchFolders` through
-``foreachBatch``, and returns the combined table after the available input is
-processed.  Edges, current papers and monthly counts are also written combined, in the
-folder ``merged``, which each run replaces; late rows correct it.  Restarting with the same checkpoint resumes where the last
-committed batch ended.  The ``stream_*`` functions run them over a data folder.
+source), writes each batch through ``foreachBatch``, and returns the table after the
+available input is processed.  Edges, current papers, monthly counts and the outcomes of
+questions are merged by key into a :class:`KeyedTable`, where late rows correct earlier
+ones; the other jobs append to :class:`BatchFolders`.  Restarting with the same checkpoint
+resumes where the last committed batch ended.  The ``stream_*`` functions run them over a
+data folder.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from citeweave.sources import cleaning
 from citeweave.sources.sinks import write_table
 from citeweave.sources.tables import read_stream_table, read_table
 from citeweave.streaming.batches import BatchFolders, committed_folders
+from citeweave.streaming.keyed import BUCKETS, KeyedTable
 from citeweave.streaming.runner import run_available, stream_paths
 
 EDGE_KEYS = ["citing_id", "cited_id"]
@@ -34,7 +36,11 @@ IN_DEGREE_TABLE = T.StructType([T.StructField("cited_id", T.LongType()),
                                 T.StructField("citing_papers", T.LongType())])
 FIRST_LISTING = T.StructType([T.StructField("citing_id", T.LongType()), T.StructField("cited_id", T.LongType()),
                               T.StructField("first_listed_at", T.TimestampType())])
-MONTH_LISTINGS = T.StructType([T.StructField("month", T.TimestampType()), T.StructField("listings", T.LongType())])
+MONTH_COUNTS = T.StructType([T.StructField("month", T.TimestampType()), T.StructField("listings", T.LongType()),
+                             T.StructField("new_edges", T.LongType())])
+OUTCOMES = T.StructType([T.StructField("id1", T.LongType()), T.StructField("id2", T.LongType()),
+                         T.StructField("first_asked_at", T.TimestampType()),
+                         T.StructField("first_listed_at", T.TimestampType())])
 PARSED_EDGES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
                              T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
 SCORES = T.StructType([T.StructField("id1", T.LongType()), T.StructField("id2", T.LongType()),
@@ -54,24 +60,24 @@ def utc_month(ts: Column, session_tz: str) -> Column:
 
 # ---------------------------------------------------------------- citation edges
 
-def run_citation_edges(citations: DataFrame, papers: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
-    """The clean edge table: least first listing and summed listings of every batch's
-    edges.  Self-citations and unknown ids go to the quarantine folder of their batch."""
+def run_citation_edges(citations: DataFrame, papers: DataFrame, out_root: str, checkpoint: str,
+                       buckets: int = BUCKETS) -> DataFrame:
+    """The clean edge table: the least first listing of every edge and how often it is listed.
+    Self-citations and unknown ids go to the quarantine folder of their batch."""
     spark = citations.sparkSession
-    table = BatchFolders(spark, posixpath.join(out_root, "edges"))
+    table = KeyedTable(spark, posixpath.join(out_root, "edges"), EDGE_KEYS, EDGE_TABLE, lambda rows: rows.groupBy(*EDGE_KEYS).agg(
+        F.min("first_listed_at").alias("first_listed_at"), F.sum("listings").alias("listings")), buckets)
     quarantine = BatchFolders(spark, posixpath.join(out_root, "quarantine"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         split = cleaning.clean_citations(batch, papers)
         quarantine.write(batch_id, split.quarantine)
-        table.write(batch_id, split.clean)
+        table.merge(batch_id, split.clean)
         batch.unpersist()
 
     run_available(citations, merge, checkpoint, "citation_edges")
-    merged = table.read(_empty(spark, EDGE_TABLE)).groupBy(*EDGE_KEYS).agg(
-        F.min("first_listed_at").alias("first_listed_at"), F.sum("listings").alias("listings"))
-    return write_table(merged, posixpath.join(out_root, "merged"))
+    return table.read()
 
 
 def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,16 +89,12 @@ def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- paper upserts
 
-def run_paper_upserts(papers: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+def run_paper_upserts(papers: DataFrame, out_root: str, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
     """Upsert each batch of paper versions by paper_id, the greatest revised_at winning."""
-    spark = papers.sparkSession
-    table = BatchFolders(spark, posixpath.join(out_root, "papers"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, cleaning.current_papers(batch.select(*cleaning.PAPER_COLUMNS)))
-
-    run_available(papers, merge, checkpoint, "paper_upserts")
-    return write_table(cleaning.current_papers(table.read(_empty(spark, schemas.PAPERS))), posixpath.join(out_root, "merged"))
+    table = KeyedTable(papers.sparkSession, posixpath.join(out_root, "papers"), ["paper_id"], schemas.PAPERS,
+                       cleaning.current_papers, buckets)
+    run_available(papers, lambda batch, batch_id: table.merge(batch_id, batch), checkpoint, "paper_upserts")
+    return table.read()
 
 
 def stream_paper_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,29 +128,38 @@ def stream_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monthly counts
 
-def run_monthly_citations(citations: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+def run_monthly_citations(citations: DataFrame, out_root: str, checkpoint: str, buckets: int = BUCKETS) -> DataFrame:
     """Per UTC month: listings, and edges whose first listing falls in the month.
 
-    Each batch adds its listings per month and its edges' first listings; the least one
-    over all batches counts, so a late row moves its edge to the earlier month."""
+    First listings are kept by edge.  An edge that a batch brings, or lists earlier than
+    known so far, counts in its new month and no longer in its old one."""
     spark = citations.sparkSession
     tz = spark.conf.get("spark.sql.session.timeZone")
-    first = BatchFolders(spark, posixpath.join(out_root, "first_listing"))
-    months = BatchFolders(spark, posixpath.join(out_root, "months"))
+    first = KeyedTable(spark, posixpath.join(out_root, "first_listing"), EDGE_KEYS, FIRST_LISTING,
+                       lambda rows: rows.groupBy(*EDGE_KEYS).agg(F.min("first_listed_at").alias("first_listed_at")), buckets)
+    months = KeyedTable(spark, posixpath.join(out_root, "months"), ["month"], MONTH_COUNTS, lambda rows: rows.groupBy(
+        "month").agg(F.sum("listings").alias("listings"), F.sum("new_edges").alias("new_edges")), buckets=1)
+
+    def counted(rows: DataFrame, at: str, listings: int, new_edges: int) -> DataFrame:
+        return rows.groupBy(utc_month(F.col(at), tz).alias("month")).agg(
+            F.sum(F.lit(listings)).alias("listings"), F.sum(F.lit(new_edges)).alias("new_edges"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        months.write(batch_id, batch.groupBy(utc_month(F.col("listed_at"), tz).alias("month")).agg(
-            F.count(F.lit(1)).alias("listings")))
-        first.write(batch_id, batch.groupBy(*EDGE_KEYS).agg(F.min("listed_at").alias("first_listed_at")))
+        brought = batch.groupBy(*EDGE_KEYS).agg(F.min("listed_at").alias("first_listed_at")).persist()
+        never = F.lit(None).cast("timestamp")
+        known = first.stored(brought, batch_id).withColumnRenamed("first_listed_at", "old").withColumn("new", never)
+        both = known.unionByName(brought.withColumnRenamed("first_listed_at", "new").withColumn("old", never))
+        moved = both.groupBy(*EDGE_KEYS).agg(F.min("old").alias("old"), F.min("new").alias("new")).filter(
+            "new is not null and (old is null or new < old)")
+        months.merge(batch_id, counted(batch, "listed_at", 1, 0).unionByName(counted(moved, "new", 0, 1)).unionByName(
+            counted(moved.filter("old is not null"), "old", 0, -1)))
+        first.merge(batch_id, brought)
+        brought.unpersist()
         batch.unpersist()
 
     run_available(citations, add, checkpoint, "monthly_citations")
-    edges = first.read(_empty(spark, FIRST_LISTING)).groupBy(*EDGE_KEYS).agg(F.min("first_listed_at").alias("at"))
-    new = edges.select(utc_month(F.col("at"), tz).alias("month"), F.lit(0).alias("listings"), F.lit(1).alias("new_edges"))
-    counts = months.read(_empty(spark, MONTH_LISTINGS)).withColumn("new_edges", F.lit(0)).unionByName(new)
-    merged = counts.groupBy("month").agg(F.sum("listings").alias("listings"), F.sum("new_edges").alias("new_edges"))
-    return write_table(merged, posixpath.join(out_root, "merged"))
+    return months.read()
 
 
 def stream_monthly_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,6 +194,35 @@ def stream_edge_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_edge_file_lines(read_stream_table(spark, tables_dir, "edge_file_lines", max_files=1), out, ckpt)
 
 
+# ---------------------------------------------------------------- outcomes of questions
+
+def run_query_outcomes(pair_queries: DataFrame, citations: DataFrame, out_root: str, checkpoint: str,
+                       buckets: int = BUCKETS) -> DataFrame:
+    """When each submitted pair was first asked about and first listed as a citation, if ever.
+
+    Either may come first, by any length of time, so listings that nobody has asked about
+    yet are remembered too, on disk; the table ``outcomes`` leaves them out."""
+    never = F.lit(None).cast("timestamp")
+    asked = pair_queries.select("id1", "id2", F.col("asked_at").alias("first_asked_at"), never.alias("first_listed_at"))
+    listed = citations.select(F.col("citing_id").alias("id1"), F.col("cited_id").alias("id2"),
+                              never.alias("first_asked_at"), F.col("listed_at").alias("first_listed_at"))
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id1", "id2").agg(*[F.min(t).alias(t) for t in ("first_asked_at", "first_listed_at")])
+
+    seen = KeyedTable(citations.sparkSession, posixpath.join(out_root, "seen"), ["id1", "id2"], OUTCOMES, earliest, buckets)
+    run_available(asked.unionByName(listed), lambda batch, batch_id: seen.merge(batch_id, earliest(batch)), checkpoint,
+                  "query_outcomes")
+    return write_table(seen.read().filter("first_asked_at is not null"), posixpath.join(out_root, "outcomes"))
+
+
+def stream_query_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submitted pairs matched with citation listings while both arrive."""
+    ckpt, out = stream_paths(spark, tables_dir, "query_outcomes")
+    queries, citations = (read_stream_table(spark, tables_dir, t, max_files=1) for t in ("pair_queries", "citations"))
+    return run_query_outcomes(queries, citations, out, ckpt)
+
+
 # ---------------------------------------------------------------- query scoring
 
 def run_query_scoring(queries: DataFrame, model, tables: dict[str, DataFrame], out_root: str,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citeweave.session import checkpoint_root
 
 # Bumped when the layout of stream state or outputs changes, so old checkpoints are not reused.
-STREAM_LAYOUT = "s3"
+STREAM_LAYOUT = "s4"
 
 # Keeps the keys that deduplicating streams remember on disk instead of in executor memory.
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"

@@ -8,10 +8,12 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from citeweave import schemas
 from citeweave.sources import cleaning
 from citeweave.streaming import jobs
+from citeweave.streaming.keyed import KeyedTable
 from tests.compare import rows_of
 
 
@@ -104,6 +106,54 @@ def test_monthly_counts_place_late_rows_in_their_month(spark, raw):
     rows = {pd.Timestamp(r.month): (r.listings, r.new_edges) for r in got.collect()}
     assert rows == want
     assert sum(v[1] for v in rows.values()) == len(first)
+    again = _replay_last(spark, src, schemas.CITATIONS, jobs.run_monthly_citations, out, ckpt)
+    assert {pd.Timestamp(r.month): (r.listings, r.new_edges) for r in again.collect()} == want
+
+
+def test_outcomes_whichever_side_comes_first(spark, raw):
+    """Questions arrive before, between and after listings, over a restart and a replayed batch."""
+    asked = raw["pair_queries_pd"].groupby(["id1", "id2"]).asked_at.min()
+    listed = raw["citations_pd"].groupby(["citing_id", "cited_id"]).listed_at.min().to_dict()
+    want = {(a, b, at, listed.get((a, b))) for (a, b), at in asked.items()}
+    late = tempfile.mkdtemp(prefix="asked-", dir="/tmp")
+    _chunks(raw["pair_queries"], late, 3, 0, 1)
+
+    def run(citations, out, ckpt):
+        got = jobs.run_query_outcomes(_stream(spark, late, schemas.PAIR_QUERIES), citations, out, ckpt)
+        _chunks(raw["pair_queries"], late, 3, 1, 3)
+        return got
+
+    def rows(df):
+        utc = lambda t: t and pd.Timestamp(t, tz="UTC")
+        found = [(r.id1, r.id2, utc(r.first_asked_at), utc(r.first_listed_at)) for r in df.collect()]
+        assert len(found) == len(set(found))
+        return set(found)
+
+    got, src, out, ckpt = _run_twice(spark, raw["citations"], schemas.CITATIONS, run)
+    assert rows(got) == want and any(r[3] for r in want) and not all(r[3] for r in want)
+    assert rows(_replay_last(spark, src, schemas.CITATIONS, run, out, ckpt)) == want
+
+
+def test_late_row_rewrites_only_its_bucket(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    def table():
+        return KeyedTable(spark, str(tmp_path), ["k"], schema, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), 8)
+    batch = lambda *rows: spark.createDataFrame(rows, schema)
+    first = table()
+    first.merge(0, batch(*[(k, 1) for k in range(100)]))
+    before = first.newest()
+    for _ in range(2):  # the second time as a replay after a restart
+        again = table()
+        again.merge(1, batch((7, 5)))
+        after = again.newest()
+        assert set(after) == set(before) and sum(after[b] != before[b] for b in before) == 1
+        assert {r.k: r.n for r in again.read().collect()} == {k: 6 if k == 7 else 1 for k in range(100)}
+    again.merge(2, batch())
+    again.merge(3, batch((7, 1)))
+    again.merge(4, batch((7, 1)))
+    assert {r.k: r.n for r in again.read().collect()} == {k: 8 if k == 7 else 1 for k in range(100)}
+    # what this run wrote and later batches replaced is gone, the rest stays
+    assert {p.name for p in tmp_path.glob("batch=*")} == {f"batch={i:012d}" for i in (0, 3, 4)}
 
 
 def test_edge_file_lines_output_each_line_once(spark, raw):
