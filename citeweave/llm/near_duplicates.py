@@ -129,7 +129,7 @@ def meetings(docs: DataFrame, n: int) -> DataFrame:
         keys, docs, marks = (np.concatenate(x) for x in zip(*held, strict=True))
         part = (keys >> np.uint64(64 - bits)).astype("i4")
         order = np.lexsort((docs, part))
-        keys, docs, marks, part = (keys << np.uint64(bits) >> np.uint64(32)).astype("u4")[order], docs[order], marks[order], part[order]
+        keys, docs, marks, part = keys[order], docs[order], marks[order], part[order]
         ends = [*np.flatnonzero(np.diff(part, prepend=-1)), len(part)]
         cuts = list(zip(ends, ends[1:], strict=False))
         columns = [[int(part[a]) for a, _ in cuts], [keys[a:b].tobytes() for a, b in cuts], [pack_ids(docs[a:b]) for a, b in cuts], [marks[a:b].tobytes() for a, b in cuts]]
@@ -153,12 +153,12 @@ def meetings(docs: DataFrame, n: int) -> DataFrame:
             yield send(held)
 
     def meet(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x, "u4") for x in table["keys"].to_pylist()])
+        keys = np.concatenate([np.frombuffer(x, "u8") for x in table["keys"].to_pylist()])
         docs = np.concatenate([unpack_ids(x) for x in table["docs"].to_pylist()])
         marks = np.concatenate([np.frombuffer(x, "u1") for x in table["marks"].to_pylist()])
         order = np.lexsort((docs, keys))
         keys, docs, marks = keys[order], docs[order], marks[order]
-        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint32(1)))
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[0] ^ np.uint64(1)))
         sizes = np.diff([*starts, len(keys)])
         firsts, counts = np.repeat(docs[starts], sizes), np.repeat(sizes, sizes)
         several = np.repeat(docs[starts + sizes - 1], sizes) != firsts
