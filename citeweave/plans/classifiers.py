@@ -178,6 +178,21 @@ def svm_link_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pred.select("id1", "id2", "label", "margin", "prediction")
 
 
+def link_model_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-validated weighted F1 of four classifiers on the content features, and the
+    held-out weighted F1 of the best one, which is saved as ``link_model``.
+
+    Models are compared within the training fold of the keyed 40/60 split only."""
+    inp = Inputs(spark, tables_dir)
+    feats = write_table(_content_folds(inp), inp.out("link_model_features"))
+    train, test = (feats.filter(F.col("fold") == fold) for fold in ("train", "test"))
+    scores, best, model = models.cross_validate(train, models.link_classifiers(SEED), seed=SEED)
+    model.write().overwrite().save(inp.out("link_model"))
+    held_out = metrics.classification_scores(models.predict_classes(model, test)).first().weighted_f1
+    rows = [(name, float(f1), name == best, held_out if name == best else None) for name, f1 in scores.items()]
+    return spark.createDataFrame(rows, "model string, cv_f1 double, chosen boolean, test_f1 double")
+
+
 def _journal_rule(inp: Inputs) -> DataFrame:
     ends = P.attach_endpoints(inp.clean_pairs, inp.current, ["journal"])
     return ends.select("label", P.same_journal(F.col("journal1"), F.col("journal2")).alias("prediction"))
