@@ -73,7 +73,8 @@ def tfidf(docs: DataFrame, text_col: str, num_features: int = 1000, id_col: str
     return apply_idf(tf, idf, id_col)
 
 
-TRAINING_PARTITIONS = 1
+#: Tasks that train word vectors side by side; their vectors are averaged after each iteration.
+TRAINING_PARTITIONS = 4
 
 
 def word2vec_embed(docs: DataFrame, text_col: str, size: int = 20, window: int = 5, min_count: int = 0,
@@ -84,9 +85,9 @@ def word2vec_embed(docs: DataFrame, text_col: str, size: int = 20, window: int =
 
     Rows with null text take no part.  Returns ``(vectors, model)`` with
     ``vectors`` as (id, vector array<double>).  ``num_partitions`` sets the
-    training parallelism of MLlib's Word2Vec and never follows from the data or the
-    cluster.  In one partition the same seed and input give the same model; with more,
-    training is faster but reruns differ, so choose that for corpora that need it."""
+    training parallelism of MLlib's Word2Vec: more suit larger corpora.  Only in one
+    partition do the same seed and input give the same model, so jobs that need the same
+    vectors should share written ones."""
     sentences = docs.filter(F.col(text_col).isNotNull()).select(
         id_col, tokens(F.col(text_col)).alias("_words")
     )

@@ -67,8 +67,7 @@ def content_link_weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graph_tables(inp: Inputs, graph_pairs: DataFrame, name: str) -> dict[str, DataFrame]:
     """Written per-paper inputs of the graph features: title word vectors, TF-IDF,
     neighbour multiplicities, in-degrees and years."""
-    w2v = write_table(title_vectors_w2v(inp), inp.out(f"{name}_title_word2vec"))
-    tables = graph_feature_tables(inp.current, graph_pairs, title_vectors=w2v)
+    tables = graph_feature_tables(inp.current, graph_pairs, title_vectors=title_vectors_w2v(inp))
     return {k: (v if k == "title_vectors" else write_table(v, inp.out(f"{name}_{k}"))) for k, v in tables.items()}
 
 

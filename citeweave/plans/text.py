@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators import similarity, text
 from citeweave.plans.inputs import Inputs
+from citeweave.sources.sinks import committed_folders, write_table
 
 WORD2VEC_SEED = 42
 WORD2VEC_ITERATIONS = 5
 
 
 def title_vectors_w2v(inp: Inputs) -> DataFrame:
-    """20-dimensional mean word vectors of current titles (non-null titles only)."""
-    vectors, _ = text.word2vec_embed(inp.current, "title", size=20, window=5, min_count=0,
-                                     seed=WORD2VEC_SEED, max_iter=WORD2VEC_ITERATIONS)
-    return vectors
+    """20-dimensional mean word vectors of current titles (non-null titles only).
+
+    Distributed training never repeats exactly, so vectors are trained once for a set of
+    titles and written; every later job over the same titles reads them."""
+    titles = inp.current.filter("title is not null").select("paper_id", "title")
+    digest = titles.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("paper_id", "title")).alias("a"),
+                        F.sum(F.hash("paper_id", "title").cast("long")).alias("b")).first()
+    folder, name = inp.out("title_word_vectors"), f"titles_{digest.n}_{digest.a}_{digest.b}"
+    if name not in committed_folders(inp.spark, folder):
+        vectors, _ = text.word2vec_embed(inp.current, "title", size=20, window=5, min_count=0,
+                                         seed=WORD2VEC_SEED, max_iter=WORD2VEC_ITERATIONS)
+        return write_table(vectors, posixpath.join(folder, name))
+    return inp.spark.read.parquet(posixpath.join(folder, name))
 
 
 def title_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,18 +12,6 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 
-def folder_names(spark: SparkSession, root: str) -> list[str]:
-    """Names of what lies directly below ``root``, in order; none if there is no such folder."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
-
-
-def committed_folders(spark: SparkSession, root: str) -> list[str]:
-    """Names of the folders below ``root`` that Spark has finished writing."""
-    return [n for n in folder_names(spark, root) if "_SUCCESS" in folder_names(spark, posixpath.join(root, n))]
-
-
 class BatchFolders:
     """An append-only table written as one folder per micro-batch; a replayed
     batch overwrites its own folder, so each row lands once."""

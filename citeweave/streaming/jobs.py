@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from citeweave import schemas
 from citeweave.sources import cleaning
-from citeweave.sources.sinks import write_table
+from citeweave.sources.sinks import committed_folders, write_table
 from citeweave.sources.tables import read_stream_table, read_table
-from citeweave.streaming.batches import BatchFolders, committed_folders
+from citeweave.streaming.batches import BatchFolders
 from citeweave.streaming.keyed import BUCKETS, KeyedTable
 from citeweave.streaming.runner import run_available, stream_paths
 

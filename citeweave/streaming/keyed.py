@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from citeweave.session import delete_written
-from citeweave.streaming.batches import committed_folders, folder_names
+from citeweave.sources.sinks import committed_folders, folder_names
 
 #: One task merges a bucket, so large tables need more.  A table keeps the number it began with.
 BUCKETS = 16

@@ -65,3 +65,18 @@ def test_pair_similarity_follows_from_vectors(spark, sf001, title_vectors):
         want = float(a @ b) / den if den > 0 else 0.0
         assert math.isfinite(r.title_sim)
         assert math.isclose(r.title_sim, want, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_vectors_are_trained_once_for_the_same_titles(spark, sf001, title_vectors, monkeypatch):
+    trained = []
+
+    def training(docs, *args, **kwargs):
+        trained.append(docs.count())
+        return word2vec_embed(docs, *args, **kwargs)
+
+    monkeypatch.setattr(text.text, "word2vec_embed", training)
+    again = text.title_word2vec_vectors(spark, sf001).collect()
+    assert {r.paper_id: list(r.vector) for r in again} == title_vectors and not trained
+    other = Inputs(spark, sf001)
+    other.current = other.current.filter("paper_id % 2 = 0")
+    assert text.title_vectors_w2v(other).count() == other.current.filter("title is not null").count() and len(trained) == 1
