@@ -6,7 +6,8 @@ available input is processed.  Edges, current papers, monthly counts and the out
 questions are merged by key into a :class:`KeyedTable`, where late rows correct earlier
 ones; the other jobs append to :class:`BatchFolders`.  Restarting with the same checkpoint
 resumes where the last committed batch ended.  The ``stream_*`` functions run them over a
-data folder.
+data folder and take all files that have arrived as one batch: a merge rewrites stored
+buckets, so a batch for each file would write a long backlog's table once for every file.
 """
 
 from __future__ import annotations
@@ -123,7 +124,7 @@ def run_in_degree(citations: DataFrame, out_root: str, checkpoint: str) -> DataF
 def stream_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct citing papers per cited paper, maintained from the citation stream."""
     ckpt, out = stream_paths(spark, tables_dir, "in_degree")
-    return run_in_degree(read_stream_table(spark, tables_dir, "citations", max_files=1), out, ckpt)
+    return run_in_degree(read_stream_table(spark, tables_dir, "citations"), out, ckpt)
 
 
 # ---------------------------------------------------------------- monthly counts
@@ -191,7 +192,7 @@ def run_edge_file_lines(lines: DataFrame, out_root: str, checkpoint: str) -> Dat
 def stream_edge_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot file lines parsed into typed edges as they arrive."""
     ckpt, out = stream_paths(spark, tables_dir, "edge_file_lines")
-    return run_edge_file_lines(read_stream_table(spark, tables_dir, "edge_file_lines", max_files=1), out, ckpt)
+    return run_edge_file_lines(read_stream_table(spark, tables_dir, "edge_file_lines"), out, ckpt)
 
 
 # ---------------------------------------------------------------- outcomes of questions

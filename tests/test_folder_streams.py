@@ -8,6 +8,7 @@ import pytest
 from citeweave.plans import cleaning
 from citeweave.streaming import jobs
 from citeweave.streaming.jobs import fixed_scoring_model
+from citeweave.streaming.runner import stream_paths
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,18 @@ def test_stream_equals_batch(spark, folders, stream, batch):
     assert got.select(wanted.columns).exceptAll(wanted).count() == 0
 
 
+ONE_BATCH = {
+    "in_degree": jobs.stream_in_degree,
+}
+
+
+@pytest.mark.parametrize("name", ONE_BATCH)
+def test_files_that_have_arrived_are_one_batch(spark, folders, name):
+    ONE_BATCH[name](spark, folders)
+    checkpoint, _ = stream_paths(spark, folders, name)
+    assert [n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()] == ["0"]
+
+
 def test_counting_streams_read_folders(spark, folders):
     citations = spark.read.parquet(f"{folders}/citations.parquet")
     assert jobs.stream_monthly_citations(spark, folders).agg({"listings": "sum"}).first()[0] == citations.count()
