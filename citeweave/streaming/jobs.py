@@ -262,5 +262,5 @@ def stream_query_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submitted pairs scored as they arrive with the graph model fixed beforehand."""
     ckpt, out = stream_paths(spark, tables_dir, "query_scoring")
     model, tables = fixed_scoring_model(spark, tables_dir, posixpath.join(out, "model"))
-    stream = read_stream_table(spark, tables_dir, "pair_queries", max_files=1)
+    stream = read_stream_table(spark, tables_dir, "pair_queries")
     return run_query_scoring(stream, model, tables, out, ckpt)
