@@ -84,7 +84,7 @@ def run_citation_edges(citations: DataFrame, papers: DataFrame, out_root: str, c
 def stream_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citation listings streamed into the clean edge table."""
     ckpt, out = stream_paths(spark, tables_dir, "citation_edges")
-    stream = read_stream_table(spark, tables_dir, "citations", max_files=1)
+    stream = read_stream_table(spark, tables_dir, "citations")
     return run_citation_edges(stream, read_table(spark, tables_dir, "papers"), out, ckpt)
 
 

@@ -33,6 +33,7 @@ def test_stream_equals_batch(spark, folders, stream, batch):
 
 ONE_BATCH = {
     "in_degree": jobs.stream_in_degree,
+    "citation_edges": jobs.stream_citation_edges,
     "query_scoring": jobs.stream_query_scoring,
 }
 
