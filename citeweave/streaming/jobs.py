@@ -101,7 +101,7 @@ def run_paper_upserts(papers: DataFrame, out_root: str, checkpoint: str, buckets
 def stream_paper_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paper record versions streamed as upserts into the current paper table."""
     ckpt, out = stream_paths(spark, tables_dir, "paper_upserts")
-    return run_paper_upserts(read_stream_table(spark, tables_dir, "papers", max_files=1), out, ckpt)
+    return run_paper_upserts(read_stream_table(spark, tables_dir, "papers"), out, ckpt)
 
 
 # ---------------------------------------------------------------- in-degree

@@ -34,6 +34,7 @@ def test_stream_equals_batch(spark, folders, stream, batch):
 ONE_BATCH = {
     "in_degree": jobs.stream_in_degree,
     "citation_edges": jobs.stream_citation_edges,
+    "paper_upserts": jobs.stream_paper_upserts,
     "query_scoring": jobs.stream_query_scoring,
 }
 
