@@ -166,7 +166,7 @@ def run_monthly_citations(citations: DataFrame, out_root: str, checkpoint: str,
 def stream_monthly_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly listings and newly seen edges from the citation stream."""
     ckpt, out = stream_paths(spark, tables_dir, "monthly_citations")
-    return run_monthly_citations(read_stream_table(spark, tables_dir, "citations", max_files=1), out, ckpt)
+    return run_monthly_citations(read_stream_table(spark, tables_dir, "citations"), out, ckpt)
 
 
 # ---------------------------------------------------------------- snapshot lines

@@ -35,6 +35,7 @@ ONE_BATCH = {
     "in_degree": jobs.stream_in_degree,
     "citation_edges": jobs.stream_citation_edges,
     "paper_upserts": jobs.stream_paper_upserts,
+    "monthly_citations": jobs.stream_monthly_citations,
     "query_scoring": jobs.stream_query_scoring,
 }
 
