@@ -220,7 +220,7 @@ def run_query_outcomes(pair_queries: DataFrame, citations: DataFrame, out_root:
 def stream_query_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submitted pairs matched with citation listings while both arrive."""
     ckpt, out = stream_paths(spark, tables_dir, "query_outcomes")
-    queries, citations = (read_stream_table(spark, tables_dir, t, max_files=1) for t in ("pair_queries", "citations"))
+    queries, citations = (read_stream_table(spark, tables_dir, t) for t in ("pair_queries", "citations"))
     return run_query_outcomes(queries, citations, out, ckpt)
 
 

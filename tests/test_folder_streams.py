@@ -36,6 +36,7 @@ ONE_BATCH = {
     "citation_edges": jobs.stream_citation_edges,
     "paper_upserts": jobs.stream_paper_upserts,
     "monthly_citations": jobs.stream_monthly_citations,
+    "query_outcomes": jobs.stream_query_outcomes,
     "query_scoring": jobs.stream_query_scoring,
 }
 
