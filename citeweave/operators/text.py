@@ -1,9 +1,9 @@
 """Text vectors: tokens, hashed term counts, inverse document frequencies,
 sparse TF-IDF in long form and mean word embeddings.
 
-Sparse vectors are kept in long form ``(paper_id, bucket, weight)``: every step
-is an explode, an aggregate or a join, and the IDF table has at most
-``num_features`` rows, which bounds the broadcast that attaches it.
+Terms are counted within the row of their document.  Sparse vectors come in long form
+``(paper_id, bucket, weight)`` or as one row of arrays per document.  The IDF table has at
+most ``num_features`` rows, which bounds the broadcast that attaches it.
 """
 
 from __future__ import annotations
@@ -21,14 +21,37 @@ def tokenize(docs: DataFrame, text_col: str, out: str = "tokens", id_col: str =
     return docs.select(id_col, tokens(F.col(text_col)).alias(out))
 
 
+def counted_terms(docs: DataFrame, text_col: str, num_features: int, id_col: str = "paper_id") -> DataFrame:
+    """(id, terms): the sorted hashed buckets of each document's tokens, each with its count tf.
+
+    Counting takes place within a document's row, so a task never holds a table of all (document, bucket) pairs.
+    Colliding tokens add up, as do rows that share an id."""
+    hashed = F.transform(tokens(F.col(text_col)), lambda t: murmur_bucket(t, num_features))
+    bags = docs.select(id_col, hashed.alias("_b")).groupBy(id_col).agg(F.collect_list("_b").alias("_b"))
+    bags = bags.select(id_col, F.sort_array(F.flatten("_b")).alias("_b"))
+    # each step reads arrays of the step before, so that none is worked out anew for each element
+    following = F.slice("_b", 2, F.size("_b"))
+    runs = F.zip_with("_b", following, lambda b, after: F.struct(b.alias("bucket"), (after.isNull() | (b != after)).alias("last")))
+    ends = F.transform(runs, lambda r, i: F.struct(r["bucket"].alias("bucket"), r["last"].alias("last"), (i + 1).alias("end")))
+    ended = bags.select(id_col, F.filter(ends, lambda r: r["last"]).alias("_e"))
+    return ended.select(id_col, F.transform("_e", lambda r, i: F.struct(
+        r["bucket"].alias("bucket"),
+        (r["end"] - F.coalesce(F.get("_e", i - 1)["end"], F.lit(0))).cast("bigint").alias("tf"))).alias("terms"))
+
+
 def term_counts(docs: DataFrame, text_col: str, num_features: int, id_col: str = "paper_id") -> DataFrame:
     """(id, bucket, tf): how many of a document's tokens fall in each hashed bucket.
 
     Colliding tokens add up; a document without tokens has no row."""
-    exploded = docs.select(id_col, F.explode(tokens(F.col(text_col))).alias("token"))
-    return exploded.groupBy(id_col, murmur_bucket(F.col("token"), num_features).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("tf")
-    )
+    return in_long_form(counted_terms(docs, text_col, num_features, id_col), id_col)
+
+
+def in_long_form(terms: DataFrame, id_col: str = "paper_id") -> DataFrame:
+    """(id, bucket, tf): a row for each of the ``terms`` of :func:`counted_terms`.
+
+    A plain inline would first filter by the number of terms, and Spark would work them out
+    anew for each of their elements there."""
+    return terms.select(id_col, F.inline_outer("terms")).filter(F.col("bucket").isNotNull())
 
 
 def document_count(docs: DataFrame) -> DataFrame:
@@ -42,9 +65,6 @@ def inverse_document_frequency(tf: DataFrame, n_docs: DataFrame) -> DataFrame:
     ``n_docs`` is the one-row table of :func:`document_count`; N counts every
     document, also those without tokens.  The result has at most one row per
     bucket, so it is small whatever the number of documents."""
-    # Counting the non-null tf column (every row has one) keeps this branch's
-    # term-count plan identical to the one apply_idf reads, so Spark computes
-    # the term counts once and reuses that shuffle for both.
     df = tf.groupBy("bucket").agg(F.count("tf").alias("df"))
     return df.crossJoin(F.broadcast(n_docs)).select(
         "bucket",
@@ -73,6 +93,20 @@ def tfidf(docs: DataFrame, text_col: str, num_features: int = 1000, id_col: str
     return apply_idf(tf, idf, id_col)
 
 
+def tfidf_arrays(docs: DataFrame, text_col: str, num_features: int = 1000, id_col: str = "paper_id") -> DataFrame:
+    """The vectors of :func:`tfidf` with one row for each id: (id, buckets, weights), two arrays in
+    the order of the buckets.  A document without weights has empty ones."""
+    terms = counted_terms(docs, text_col, num_features, id_col)
+    idf = inverse_document_frequency(in_long_form(terms, id_col), document_count(docs))
+    every = docs.sparkSession.range(num_features).select(F.col("id").cast("int").alias("bucket")).join(
+        F.broadcast(idf), "bucket", "left")
+    by_bucket = every.agg(F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("idf", F.lit(0.0)).alias("idf"))))["idf"].alias("_idf"))
+    weighted = terms.crossJoin(F.broadcast(by_bucket)).select(id_col, F.filter(
+        F.transform("terms", lambda t: F.struct(t["bucket"].alias("bucket"), (t["tf"] * F.get("_idf", t["bucket"])).alias("weight"))),
+        lambda t: t["weight"] != 0).alias("_t"))
+    return weighted.select(id_col, F.col("_t.bucket").alias("buckets"), F.col("_t.weight").alias("weights"))
+
+
 #: Tasks that train word vectors side by side; their vectors are averaged after each iteration.
 TRAINING_PARTITIONS = 4
 
