@@ -1,9 +1,8 @@
 """Similarities of the two papers of each pair over their vectors.
 
-Sparse vectors are long-form ``(paper_id, field, bucket, weight)`` tables.  Norms and
-bucket counts are computed once per paper.  Only the first paper's entries are expanded
-per pair; they meet the second paper's on (paper, field, bucket), so a paper that many
-pairs name second is spread over its buckets.  All work is joins and aggregates on the JVM.
+Sparse vectors are long-form ``(paper_id, field, bucket, weight)`` tables, or have one row per
+paper with arrays of buckets and weights.  Pairs bring both papers' arrays together in a row
+and compare them there, so no table has a row for each bucket of each pair.
 """
 
 from __future__ import annotations
@@ -19,62 +18,79 @@ def with_field(vectors: DataFrame, field: str, id_col: str = "paper_id") -> Data
     return vectors.select(F.col(id_col).alias("paper_id"), F.lit(field).alias("field"), "bucket", "weight")
 
 
-def paper_norms(vectors: DataFrame, fields: list[str], end: int) -> DataFrame:
-    """Per paper, as ``id<end>``: f_sq<end> (squared norm) and f_n<end> (bucket count) of each field f."""
-    aggs = []
-    for f in fields:
-        on = F.col("field") == f
-        aggs += [F.sum(F.when(on, F.col("weight") * F.col("weight"))).alias(f"{f}_sq{end}"), F.count_if(on).alias(f"{f}_n{end}")]
-    return vectors.groupBy(F.col("paper_id").alias(f"id{end}")).agg(*aggs)
-
-
-def pair_dot_products(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
-    """Per (id1, id2), for each field f: f_dot and f_shared (buckets that both papers hold).
-    Pairs without a shared bucket get no row.  ``pairs`` must hold each (id1, id2) once."""
-    v1 = vectors.select(F.col("paper_id").alias("id1"), "field", "bucket", F.col("weight").alias("w1"))
-    v2 = vectors.select(F.col("paper_id").alias("id2"), "field", "bucket", F.col("weight").alias("w2"))
-    met = pairs.select("id1", "id2").join(v1, "id1").join(v2, ["id2", "field", "bucket"])
-    aggs = []
+def vector_arrays(vectors: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per paper of a long-form table: f_buckets and f_weights of each field f, in the order of the buckets."""
+    entries = [F.sort_array(F.collect_list(F.when(F.col("field") == f, F.struct("bucket", "weight")))).alias(f) for f in fields]
+    return vectors.groupBy("paper_id").agg(*entries).select("paper_id", *[
+        F.col(f"{f}.{part}").alias(f"{f}_{part}s") for f in fields for part in ("bucket", "weight")])
+
+
+def _squares(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda total, w: total + w * w)
+
+
+def _with_shared_weights(pairs: DataFrame, arrays: DataFrame, fields: list[str]) -> DataFrame:
+    """``pairs`` with _f_sq1, _f_sq2 (squared norms), _f_n1, _f_n2 (bucket counts) and _f_met of each field f: the
+    weights w1 and w2 of every bucket that both papers hold.  All are null where a paper has no vector.
+
+    Second papers are looked up first, while pairs are still short rows, as few papers are named second by very many."""
+    cols = pairs.columns
+    for end in (2, 1):
+        pairs = pairs.join(arrays.select(F.col("paper_id").alias(f"id{end}"), *[c for f in fields for c in (
+            F.col(f"{f}_buckets").alias(f"_{f}_b{end}"), F.col(f"{f}_weights").alias(f"_{f}_w{end}"),
+            _squares(F.col(f"{f}_weights")).alias(f"_{f}_sq{end}"), F.array_size(f"{f}_buckets").alias(f"_{f}_n{end}"))]),
+            f"id{end}", "left")
+
+    def met(f):
+        def weight(end, bucket):
+            return F.get(f"_{f}_w{end}", (F.array_position(f"_{f}_b{end}", bucket) - 1).cast("int")).alias(f"w{end}")
+        return F.transform(F.array_intersect(f"_{f}_b1", f"_{f}_b2"), lambda b: F.struct(weight(1, b), weight(2, b))).alias(f"_{f}_met")
+
+    return pairs.select(*cols, *[f"_{f}_{s}" for f in fields for s in ("sq1", "sq2", "n1", "n2")], *map(met, fields))
+
+
+def _total(f: str, term) -> Column:
+    """The sum of ``term(w1, w2)`` over the buckets that both papers hold."""
+    return F.aggregate(f"_{f}_met", F.lit(0.0), lambda total, m: total + term(m["w1"], m["w2"]))
+
+
+def attach_array_stats(pairs: DataFrame, arrays: DataFrame, fields: list[str]) -> DataFrame:
+    """``pairs`` with f_dot, f_sq1, f_sq2, f_shared, f_n1 and f_n2 of each field f, zeros where absent.
+
+    ``arrays`` has one row per paper, as :func:`vector_arrays` gives."""
+    stats, names = [], [f"{f}_{s}" for f in fields for s in STAT_NAMES]
     for f in fields:
-        on = F.col("field") == f
-        aggs += [F.sum(F.when(on, F.col("w1") * F.col("w2"))).alias(f"{f}_dot"), F.count_if(on).alias(f"{f}_shared")]
-    return met.groupBy("id1", "id2").agg(*aggs)
+        own = {"dot": _total(f, lambda x, y: x * y), "shared": F.array_size(f"_{f}_met")}
+        stats += [own.get(s, F.col(f"_{f}_{s}")).alias(f"{f}_{s}") for s in STAT_NAMES]
+    return _with_shared_weights(pairs, arrays, fields).select(*pairs.columns, *stats).fillna(0, subset=names)
 
 
 def attach_vector_stats(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
-    """``pairs`` with f_dot, f_sq1, f_sq2, f_shared, f_n1 and f_n2 of each field f, zeros where absent."""
-    out = pairs.join(pair_dot_products(pairs, vectors, fields), ["id1", "id2"], "left")
-    for end in (1, 2):
-        out = out.join(paper_norms(vectors, fields, end), f"id{end}", "left")
-    return out.fillna(0, subset=[f"{f}_{s}" for f in fields for s in STAT_NAMES])
+    """:func:`attach_array_stats` for long-form vectors."""
+    return attach_array_stats(pairs, vector_arrays(vectors, fields), fields)
 
 
-def attach_squared_differences(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
+def attach_array_differences(pairs: DataFrame, arrays: DataFrame, fields: list[str]) -> DataFrame:
     """``pairs`` with f_sqdiff of each field f: the sum of squared differences over the union
     of both papers' buckets.
 
-    Only the first paper's entries are expanded; they look the second's up by paper and
-    bucket, so a paper in many pairs is spread over its buckets.  Shared buckets give their
-    squared differences, which keeps small distances precise.  Of each paper's squared norm,
-    what its shared buckets don't cover is added, and nothing if they cover all of them.
-    ``pairs`` must hold each (id1, id2) once."""
-    v1 = vectors.select(F.col("paper_id").alias("id1"), "field", "bucket", F.col("weight").alias("w1"))
-    v2 = vectors.select(F.col("paper_id").alias("id2"), "field", "bucket", F.col("weight").alias("w2"))
-    met = pairs.select("id1", "id2").join(v1, "id1").join(v2, ["id2", "field", "bucket"])
-    aggs, parts = [], [f"{f}_{s}" for f in fields for s in ("gap", "shared", "in1", "in2", "sq1", "sq2", "n1", "n2")]
+    Shared buckets give their squared differences, which keeps small distances precise.  Of
+    each paper's squared norm, what its shared buckets don't cover is added, and nothing if
+    they cover all of them.  ``arrays`` has one row per paper, as :func:`vector_arrays` gives."""
+    gaps = []
     for f in fields:
-        on = F.col("field") == f
-        aggs += [F.sum(F.when(on, (F.col("w1") - F.col("w2")) ** 2)).alias(f"{f}_gap"), F.count_if(on).alias(f"{f}_shared"),
-                 *[F.sum(F.when(on, F.col(f"w{end}") ** 2)).alias(f"{f}_in{end}") for end in (1, 2)]]
-    out = pairs.select("id1", "id2").join(met.groupBy("id1", "id2").agg(*aggs), ["id1", "id2"], "left")
-    for end in (1, 2):
-        out = out.join(paper_norms(vectors, fields, end), f"id{end}", "left")
-    out = out.fillna(0, subset=parts)
-    for f in fields:
-        alone = [F.when(F.col(f"{f}_n{end}") > F.col(f"{f}_shared"), F.greatest(F.col(f"{f}_sq{end}") - F.col(f"{f}_in{end}"), F.lit(0.0))).otherwise(0.0)
-                 for end in (1, 2)]
-        out = out.withColumn(f"{f}_sqdiff", F.col(f"{f}_gap") + alone[0] + alone[1])
-    return pairs.join(out.drop(*parts), ["id1", "id2"])
+        inside = (_total(f, lambda x, y: x * x), _total(f, lambda x, y: y * y))
+        shared = F.coalesce(F.array_size(f"_{f}_met"), F.lit(0))
+        alone = [F.when(F.col(f"_{f}_n{end}") > shared, F.greatest(
+            F.col(f"_{f}_sq{end}") - F.coalesce(inside[end - 1], F.lit(0.0)), F.lit(0.0))).otherwise(0.0) for end in (1, 2)]
+        gap = F.coalesce(_total(f, lambda x, y: (x - y) * (x - y)), F.lit(0.0))
+        gaps.append((gap + alone[0] + alone[1]).alias(f"{f}_sqdiff"))
+    return _with_shared_weights(pairs, arrays, fields).select(*pairs.columns, *gaps)
+
+
+def attach_squared_differences(pairs: DataFrame, vectors: DataFrame, fields: list[str]) -> DataFrame:
+    """:func:`attach_array_differences` for long-form vectors."""
+    return attach_array_differences(pairs, vector_arrays(vectors, fields), fields)
 
 
 def dot(f: str) -> Column:

@@ -17,17 +17,17 @@ CLASSIFIER_GRAPH_FEATURES = ["abstract_sim", "title_sim", "common_neighbors", "y
 
 
 def text_vectors(current: DataFrame, spec: dict[str, tuple[str, int]]) -> DataFrame:
-    """Long-form TF-IDF vectors of several text columns, tagged by field name:
-    ``spec`` maps field -> (text column, width).  IDF is fitted on all of ``current``."""
-    parts = [vectors.with_field(text.tfidf(current, col, width), field) for field, (col, width) in spec.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """TF-IDF vectors of several text columns, one row per paper with f_buckets and f_weights of each
+    field f: ``spec`` maps field -> (text column, width).  IDF is fitted on all of ``current``."""
+    out = None
+    for field, (col, width) in spec.items():
+        part = text.tfidf_arrays(current, col, width).withColumnsRenamed({c: f"{field}_{c}" for c in ("buckets", "weights")})
+        out = part if out is None else out.join(part, "paper_id")
     return out
 
 
 def with_vector_stats(pairs: DataFrame, current: DataFrame, spec: dict[str, tuple[str, int]]) -> DataFrame:
-    return vectors.attach_vector_stats(pairs, text_vectors(current, spec), list(spec))
+    return vectors.attach_array_stats(pairs, text_vectors(current, spec), list(spec))
 
 
 def with_years(pairs: DataFrame, current: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def pair_abstract_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Euclidean distance of abstract TF-IDF vectors (width 1000) per clean pair."""
     inp = Inputs(spark, tables_dir)
     vecs = text_vectors(inp.current, {"abstract": ("abstract", 1000)})
-    return vectors.attach_squared_differences(inp.clean_pairs, vecs, ["abstract"]).select(
+    return vectors.attach_array_differences(inp.clean_pairs, vecs, ["abstract"]).select(
         "id1", "id2", "label", vectors.euclidean("abstract").alias("abstract_distance"))
 
 
@@ -203,7 +203,7 @@ def graph_features_with(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataF
     title_sim and in_degree_gap.  A missing vector counts as zero."""
     dense_titles = "title_vectors" in tables
     fields = ["abstract"] if dense_titles else ["abstract", "title"]
-    feats = vectors.attach_vector_stats(pairs, tables["vectors"], fields)
+    feats = vectors.attach_array_stats(pairs, tables["vectors"], fields)
     feats = feats.withColumn("abstract_sim", vectors.cosine_squared_norms("abstract"))
     if dense_titles:
         sims = vectors.dense_pair_similarity(pairs.select("id1", "id2"), tables["title_vectors"], "title_sim")
