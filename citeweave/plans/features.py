@@ -203,17 +203,18 @@ def graph_features_with(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataF
     title_sim and in_degree_gap.  A missing vector counts as zero."""
     dense_titles = "title_vectors" in tables
     fields = ["abstract"] if dense_titles else ["abstract", "title"]
-    feats = vectors.attach_array_stats(pairs, tables["vectors"], fields)
-    feats = feats.withColumn("abstract_sim", vectors.cosine_squared_norms("abstract"))
+    # short rows first: common neighbours read their pairs twice, and vectors make them long
+    feats = graph.common_neighbors(pairs, tables["nb"])
+    feats = with_in_degree_gap(feats, tables["deg"])
+    feats = P.attach_endpoints(feats, tables["years"], ["year"])
+    feats = feats.withColumn("year_gap", P.year_gap(F.col("year1"), F.col("year2")))
     if dense_titles:
         sims = vectors.dense_pair_similarity(pairs.select("id1", "id2"), tables["title_vectors"], "title_sim")
         feats = feats.join(sims, ["id1", "id2"], "left").fillna(0.0, subset=["title_sim"])
-    else:
+    feats = vectors.attach_array_stats(feats, tables["vectors"], fields)
+    feats = feats.withColumn("abstract_sim", vectors.cosine_squared_norms("abstract"))
+    if not dense_titles:
         feats = feats.withColumn("title_sim", vectors.cosine_squared_norms("title"))
-    feats = graph.common_neighbors(feats, tables["nb"])
-    feats = with_in_degree_gap(feats, tables["deg"])
-    feats = P.attach_endpoints(feats, tables["years"], ["year"])
-    feats = feats.withColumn("year_gap", P.year_gap(F.col("year1"), F.col("year2")))
     return feats.select("id1", "id2", "label", *GRAPH_FEATURES)
 
 
